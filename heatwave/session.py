@@ -35,6 +35,7 @@ def build_session(
         builder = builder.master(master)
     conf = dict(BASE_CONF)
     conf["spark.ui.enabled"] = "false"
+    conf["spark.ui.showConsoleProgress"] = "false"
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     if checkpoint_dir:
