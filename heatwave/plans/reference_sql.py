@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from importlib import resources
 
-FRAGMENTS = ("feed_records", "archive_windows", "text_tokens")
+FRAGMENTS = ("feed_records", "stored_merges", "archive_windows", "text_tokens")
 
 
 def _read(name: str) -> str:

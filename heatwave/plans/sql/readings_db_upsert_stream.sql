@@ -1,10 +1,2 @@
-WITH /*feed_records*/,
-cands AS (
-  SELECT city, date, temperature, (date IS NULL) AS blocked, 1 AS priority, 0 AS ln, 0 AS rn
-  FROM parent_temps
-  UNION ALL
-  SELECT city, ts, temperature, false, 0, line_id, record_no FROM valid
-)
-SELECT city, date, temperature FROM cands
-QUALIFY row_number() OVER (PARTITION BY city ORDER BY blocked DESC, date DESC NULLS LAST,
-                                                      priority DESC, ln, rn) = 1
+WITH /*feed_records*/, /*stored_merges*/
+SELECT city, date, temperature FROM parent
