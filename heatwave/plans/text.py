@@ -44,6 +44,18 @@ def approx_top_words(spark: SparkSession, root: str, share: float = HEAVY_WORD_S
     return sketches.heavy_hitters(text.words(lines(spark, root)), "word", share)
 
 
+def text_word_count_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """The application's main job: count the words of a folder of text files and
+    write ``(word,count)`` lines to a new text folder (fails if it exists).
+
+    Returns the written lines read back from ``output_dir``.
+    """
+    from heatwave.sources.files import text_files
+
+    text.word_count_text(text_files(spark, input_dir)).write.mode("errorifexists").text(output_dir)
+    return spark.read.text(output_dir)
+
+
 def batch_token_count(spark: SparkSession, root: str) -> DataFrame:
     """Tokens per file: the per-batch token count when each file is one batch."""
     return text.tokens_per_file(lines(spark, root))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -58,12 +59,17 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Jobs never fall back to a machine-local temporary folder: on a cluster a
-    local folder is invisible to other executors and lost with its host.
+    On a cluster the setting is required: a machine-local folder would be
+    invisible to other executors and lost with its host.  Only a local-mode
+    session without the setting gets a fresh folder on its own disk.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session: its own disk is the shared folder.
+        root = tempfile.mkdtemp(prefix="heatwave-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; heatwave needs a shared folder "
