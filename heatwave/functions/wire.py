@@ -30,11 +30,11 @@ def split_records(value: Column) -> Column:
 
     An empty value is one empty record; a value made only of line breaks has none.
     """
-    stripped = F.regexp_replace(value, r"[\r\n]+$", "")
+    has_break = F.contains(value, F.lit("\n")) | F.contains(value, F.lit("\r"))
     return (
-        F.when(value == "", F.array(F.lit("")))
-        .when(stripped == "", F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, RECORD_BREAK, -1))
+        F.when(~has_break, F.array(value))
+        .when(value.rlike(r"^[\r\n]+$"), F.array().cast("array<string>"))
+        .otherwise(F.split(F.regexp_replace(value, r"[\r\n]+$", ""), RECORD_BREAK, -1))
     )
 
 
@@ -53,14 +53,14 @@ def strict_int(field: Column, trim_spaces: bool = True) -> Column:
     return F.when(text.rlike(INTEGER_SHAPE), text.try_cast("int"))
 
 
-def record_fields(record: Column) -> dict[str, Column]:
-    """ts, city and temperature of one record; commas split, quotes mean nothing."""
-    fields = F.split(record, ",", -1)
-    return {
-        "ts": wire_timestamp(F.get(fields, 0)),
-        "city": F.get(fields, 1),
-        "temperature": strict_int(F.get(fields, 2)),
-    }
+def typed_record(record: Column, fields: Column) -> Column:
+    """struct(record, ts, city, temperature) from a record and its comma-split fields."""
+    return F.struct(
+        record.alias("record"),
+        wire_timestamp(F.get(fields, 0)).alias("ts"),
+        F.get(fields, 1).alias("city"),
+        strict_int(F.get(fields, 2)).alias("temperature"),
+    )
 
 
 def invalid_reason(ts: Column, city: Column, temperature: Column) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from heatwave.functions import wire
+from heatwave.operators import readings
 
 
 def replayed_deliveries(feed: DataFrame) -> DataFrame:
@@ -31,49 +32,36 @@ def resent_values(feed: DataFrame) -> DataFrame:
     )
 
 
-def _record_stats(feed: DataFrame) -> DataFrame:
-    """Per delivery: record count and counts by strict-check outcome, without exploding."""
-    recs = wire.split_records(F.col("value"))
-
-    def reason_of(r):
-        fields = wire.record_fields(r)
-        return wire.invalid_reason(fields["ts"], fields["city"], fields["temperature"])
-
-    reasons = F.transform(recs, lambda r: F.coalesce(reason_of(r), F.lit("valid")))
-
-    def count_of(label):
-        return F.size(F.filter(reasons, lambda x: x == F.lit(label)))
-
-    return feed.select(
-        "line_id",
-        "sender_id",
-        "received_at",
-        F.size(recs).alias("records"),
-        count_of("valid").alias("valid"),
-        *[count_of(r).alias(r) for r in wire.INVALID_REASONS],
-    )
-
-
 def sender_quality(feed: DataFrame) -> DataFrame:
     """Per sender: lines, records, valid records and invalid records by reason.
 
-    Record statistics are computed per delivery before the dedupe, so the
-    shuffle carries a few numbers per line instead of the raw text.
+    Deliveries are deduplicated once; lines are counted from them and
+    records from their exploded, typed records.  Both sides aggregate
+    partially per task and meet in a join of one row per sender.
     """
-    stats = _record_stats(feed).dropDuplicates(["line_id"])
-    return stats.groupBy("sender_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("records").cast("long").alias("records"),
-        F.sum("valid").cast("long").alias("valid"),
-        *[F.sum(r).cast("long").alias(r) for r in wire.INVALID_REASONS],
+    unique = readings.deliveries(feed, ("line_id", "sender_id", "value"))
+    lines = unique.groupBy("sender_id").agg(F.count(F.lit(1)).alias("lines"))
+    recs = readings.with_reason(readings.explode_records(unique, keep=("sender_id",)))
+    per_sender = recs.groupBy("sender_id").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("reason").isNull()).alias("valid"),
+        *[F.count_if(F.col("reason") == r).alias(r) for r in wire.INVALID_REASONS],
+    )
+    counts = ["records", "valid", *wire.INVALID_REASONS]
+    return lines.join(per_sender, "sender_id", "left").select(
+        "sender_id", "lines", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts]
     )
 
 
 def arrival_rate(feed: DataFrame) -> DataFrame:
     """Delivered lines and records per second of arrival time."""
-    stats = _record_stats(feed).dropDuplicates(["line_id"])
-    return stats.groupBy(F.date_trunc("second", "received_at").alias("second")).agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("records").cast("long").alias("records")
+    second = F.date_trunc("second", "received_at").alias("second")
+    unique = readings.deliveries(feed, ("line_id", "received_at", "value"))
+    lines = unique.groupBy(second).agg(F.count(F.lit(1)).alias("lines"))
+    recs = readings.explode_records(unique, keep=("received_at",))
+    per_second = recs.groupBy(second).agg(F.count(F.lit(1)).alias("records"))
+    return lines.join(per_second, "second", "left").select(
+        "second", "lines", F.coalesce(F.col("records"), F.lit(0)).cast("long").alias("records")
     )
 
 

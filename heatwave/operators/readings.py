@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 from heatwave.functions import wire
 
 
-def deliveries(feed: DataFrame) -> DataFrame:
-    """One row per line_id: rows sharing a line_id are copies of one delivery."""
-    return feed.dropDuplicates(["line_id"])
+def deliveries(feed: DataFrame, columns: tuple[str, ...] = ("line_id", "value")) -> DataFrame:
+    """One row per line_id: rows sharing a line_id are copies of one delivery.
+
+    Copies are identical rows, so a hash ``distinct`` over the needed columns
+    collapses them; the shuffle is keyed by the whole row and spreads evenly.
+    """
+    return feed.select(*columns).distinct()
 
 
 def explode_records(feed: DataFrame, keep: tuple[str, ...] = ("sender_id", "received_at")) -> DataFrame:
@@ -23,27 +27,31 @@ def explode_records(feed: DataFrame, keep: tuple[str, ...] = ("sender_id", "rece
 
     Output: line_id, record_no (1-based), record (text), ts, city, temperature,
     plus the ``keep`` columns of the delivery.
+
+    The typed fields are produced by a one-row ``inline`` generator: a
+    generator's output cannot be re-inlined into later filters, so each
+    field is parsed once per record while the whole chain stays in one
+    code-generated stage.
     """
-    exploded = feed.select(
-        "line_id",
-        *keep,
-        F.posexplode(wire.split_records(F.col("value"))).alias("pos", "record"),
+    exploded = feed.select("line_id", *keep, F.posexplode(wire.split_records(F.col("value"))).alias("pos", "record"))
+    fielded = exploded.select("line_id", "pos", *keep, "record", F.split(F.col("record"), ",", -1).alias("f"))
+    typed = fielded.select(
+        "line_id", "pos", *keep, F.inline(F.array(wire.typed_record(F.col("record"), F.col("f"))))
     )
-    fields = wire.record_fields(F.col("record"))
-    return exploded.select(
+    return typed.select(
         "line_id",
         (F.col("pos") + 1).cast("int").alias("record_no"),
         *keep,
         "record",
-        fields["ts"].alias("ts"),
-        fields["city"].alias("city"),
-        fields["temperature"].alias("temperature"),
+        "ts",
+        "city",
+        "temperature",
     )
 
 
 def records(feed: DataFrame, keep: tuple[str, ...] = ("sender_id", "received_at")) -> DataFrame:
     """Records of each delivery once (copies under one line_id collapse)."""
-    return explode_records(deliveries(feed), keep)
+    return explode_records(deliveries(feed, ("line_id", "value", *keep)), keep)
 
 
 def with_reason(recs: DataFrame) -> DataFrame:
