@@ -24,9 +24,13 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Arrival numbers per scan block.  A block is the unit one task sorts, so it
+# Most records per scan block.  A block is the unit one task sorts, so it
 # bounds the work of a hot key; the per-block summary table stays small.
 DEFAULT_BLOCK_ROWS = 1 << 20
+# Smaller inputs are still cut into about this many blocks per shuffle
+# partition, so the scan uses every core.
+BLOCKS_PER_PARTITION = 4
+MIN_BLOCK_ROWS = 1024
 
 HOT_LIMIT = 40
 WARM_LIMIT = 35
@@ -47,18 +51,22 @@ def newest_rank(ts: Column, line_id: Column, record_no: Column, temperature: Col
 
 
 def arrival_blocks(recs: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Add ``block``: consecutive ranges of line_id holding about ``block_rows`` records.
+    """Add ``block``: consecutive ranges of line_id holding at most about ``block_rows`` records.
 
     The range width is derived from the line_id span and the record count
     (one small aggregate), so blocks follow arrival order whatever the id
-    density.
+    density.  Inputs too small to fill the shuffle partitions get smaller
+    blocks, never fewer than ``MIN_BLOCK_ROWS`` records.
     """
     stats = recs.agg(
         F.min("line_id").alias("lo"), F.max("line_id").alias("hi"), F.count(F.lit(1)).alias("n")
     ).first()
     if stats is None or stats["n"] == 0:
         return recs.withColumn("block", F.lit(0).cast("long"))
-    span = max(1, math.ceil((stats["hi"] - stats["lo"] + 1) * block_rows / stats["n"]))
+    partitions = int(recs.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    spread = math.ceil(stats["n"] / (partitions * BLOCKS_PER_PARTITION))
+    rows = min(block_rows, max(MIN_BLOCK_ROWS, spread))
+    span = max(1, math.ceil((stats["hi"] - stats["lo"] + 1) * rows / stats["n"]))
     return recs.withColumn("block", F.floor((F.col("line_id") - F.lit(stats["lo"])) / F.lit(span)).cast("long"))
 
 

@@ -16,10 +16,11 @@ from heatwave.functions import wire
 def deliveries(feed: DataFrame, columns: tuple[str, ...] = ("line_id", "value")) -> DataFrame:
     """One row per line_id: rows sharing a line_id are copies of one delivery.
 
-    Copies are identical rows, so a hash ``distinct`` over the needed columns
-    collapses them; the shuffle is keyed by the whole row and spreads evenly.
+    Copies are identical rows and rare, so the rows are hash-partitioned by
+    line_id first and deduplicated inside each partition: no map-side
+    aggregation that would hash every row for almost no reduction.
     """
-    return feed.select(*columns).distinct()
+    return feed.select(*columns).repartition("line_id").distinct()
 
 
 def explode_records(feed: DataFrame, keep: tuple[str, ...] = ("sender_id", "received_at")) -> DataFrame:
