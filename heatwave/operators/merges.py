@@ -50,30 +50,28 @@ def newest_rank(ts: Column, line_id: Column, record_no: Column, temperature: Col
     )
 
 
-def arrival_blocks(recs: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Add ``block``: consecutive ranges of line_id holding at most about ``block_rows`` records.
+def block_span(ids: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> int:
+    """Width of a line_id range holding about ``block_rows`` records.
 
-    The range width is derived from the line_id span and the record count
-    (one small aggregate), so blocks follow arrival order whatever the id
-    density.  Inputs too small to fill the shuffle partitions get smaller
-    blocks, never fewer than ``MIN_BLOCK_ROWS`` records.
+    ``ids`` needs only a ``line_id`` column (the raw feed is enough, so the
+    sizing job reads one column and parses nothing).  Inputs too small to
+    fill the shuffle partitions get smaller blocks, never fewer than
+    ``MIN_BLOCK_ROWS`` records, so the scan uses every core.
     """
-    stats = recs.agg(
-        F.min("line_id").alias("lo"), F.max("line_id").alias("hi"), F.count(F.lit(1)).alias("n")
-    ).first()
-    if stats is None or stats["n"] == 0:
-        return recs.withColumn("block", F.lit(0).cast("long"))
-    partitions = int(recs.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    stats = ids.agg(F.min("line_id").alias("lo"), F.max("line_id").alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    if stats is None or not stats["n"]:
+        return 1
+    partitions = int(ids.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     spread = math.ceil(stats["n"] / (partitions * BLOCKS_PER_PARTITION))
     rows = min(block_rows, max(MIN_BLOCK_ROWS, spread))
-    span = max(1, math.ceil((stats["hi"] - stats["lo"] + 1) * rows / stats["n"]))
-    return recs.withColumn("block", F.floor((F.col("line_id") - F.lit(stats["lo"])) / F.lit(span)).cast("long"))
+    return max(1, math.ceil((stats["hi"] - stats["lo"] + 1) * rows / stats["n"]))
 
 
 def prior_newest(
     recs: DataFrame,
     keys: list[str],
     block_rows: int = DEFAULT_BLOCK_ROWS,
+    ids: DataFrame | None = None,
 ) -> DataFrame:
     """For every record, the newer-wins winner among *earlier* records of its key.
 
@@ -81,14 +79,18 @@ def prior_newest(
     any payload columns).  Copies of one record (same line_id and record_no)
     count once.  Adds ``prior``: struct(ts, neg_line_id, neg_record_no,
     temperature) or null for the first record of a key.  With ``keys=[]`` the
-    scan runs over all records in arrival order.
-
-    Plan: one shuffle on (keys, block); a running max inside each block; a
-    small per-(key, block) summary whose exclusive prefix max carries the
-    state of earlier blocks; one join on (keys, block) to combine both.
+    scan runs over all records in arrival order.  ``ids`` (a frame with
+    ``line_id``) sizes the blocks cheaply; it defaults to ``recs``.
+
+    Plan: blocks are consecutive line_id ranges.  One shuffle on
+    (keys, block); a running max inside each block; the per-(key, block)
+    maxima are aggregated from the same partitioning, and their exclusive
+    prefix max over earlier blocks (a small table, broadcast when its
+    measured size allows) is joined back on (keys, block).
     """
     part = [*keys, "block"]
-    blocked = arrival_blocks(recs, block_rows)
+    span = block_span(ids if ids is not None else recs, block_rows)
+    blocked = recs.withColumn("block", F.floor(F.col("line_id") / F.lit(span)).cast("long"))
     # Copies share (keys, block), so the distinct runs inside the partitioning.
     unique = blocked.repartition(*[F.col(c) for c in part]).distinct()
     rank = newest_rank(F.col("ts"), F.col("line_id"), F.col("record_no"), F.col("temperature"))
@@ -97,7 +99,7 @@ def prior_newest(
     )
     scanned = unique.withColumn("rank", rank).withColumn("prior_in_block", F.max("rank").over(in_block))
 
-    block_best = unique.groupBy(*part).agg(F.max(rank).alias("block_best"))
+    block_best = scanned.groupBy(*part).agg(F.max("rank").alias("block_best"))
     earlier_blocks = (
         Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
     ).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
@@ -114,17 +116,17 @@ def _scan_input(valid: DataFrame, payload: tuple[str, ...] = ()) -> DataFrame:
     return valid.select("line_id", "record_no", "city", "ts", "temperature", *payload)
 
 
-def accepted_readings(valid: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def accepted_readings(valid: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS, ids: DataFrame | None = None) -> DataFrame:
     """Readings a newer-wins upsert into an empty table accepts."""
-    scanned = prior_newest(_scan_input(valid), ["city"], block_rows)
+    scanned = prior_newest(_scan_input(valid), ["city"], block_rows, ids)
     return scanned.where(F.col("prior").isNull() | (F.col("ts") > F.col("prior.ts"))).select(
         "line_id", "record_no", "city", "ts", "temperature"
     )
 
 
-def rejected_readings(valid: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def rejected_readings(valid: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS, ids: DataFrame | None = None) -> DataFrame:
     """Readings an upsert into an empty table rejects: a tie or an older time."""
-    scanned = prior_newest(_scan_input(valid), ["city"], block_rows)
+    scanned = prior_newest(_scan_input(valid), ["city"], block_rows, ids)
     return scanned.where(F.col("prior").isNotNull() & (F.col("ts") <= F.col("prior.ts"))).select(
         "line_id",
         "record_no",
@@ -136,13 +138,13 @@ def rejected_readings(valid: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) ->
     )
 
 
-def change_log(valid: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def change_log(valid: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS, ids: DataFrame | None = None) -> DataFrame:
     """Each accepted reading with the row it replaced.
 
     The previous accepted reading of a key is exactly the newer-wins winner of
     all earlier readings, which ``prior_newest`` already carries.
     """
-    scanned = prior_newest(_scan_input(valid), ["city"], block_rows)
+    scanned = prior_newest(_scan_input(valid), ["city"], block_rows, ids)
     accepted = scanned.where(F.col("prior").isNull() | (F.col("ts") > F.col("prior.ts")))
     return accepted.select(
         "line_id",
@@ -156,13 +158,15 @@ def change_log(valid: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFr
     )
 
 
-def late_readings(valid: DataFrame, delay_seconds: int = 5, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def late_readings(
+    valid: DataFrame, delay_seconds: int = 5, block_rows: int = DEFAULT_BLOCK_ROWS, ids: DataFrame | None = None
+) -> DataFrame:
     """Readings more than ``delay_seconds`` behind the newest event time seen before them.
 
     The mark is the greatest ts of all earlier valid readings (any city) minus
     the delay; the scan runs over every reading in arrival order.
     """
-    scanned = prior_newest(_scan_input(valid), [], block_rows)
+    scanned = prior_newest(_scan_input(valid), [], block_rows, ids)
     mark = F.col("prior.ts") - F.make_interval(secs=F.lit(delay_seconds))
     return (
         scanned.withColumn("mark", mark)
@@ -220,12 +224,14 @@ def upsert(stored: DataFrame, valid: DataFrame) -> DataFrame:
     return _pick(cands, rank)
 
 
-def accepted_against(stored: DataFrame, valid: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def accepted_against(
+    stored: DataFrame, valid: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS, ids: DataFrame | None = None
+) -> DataFrame:
     """Readings accepted by an upsert into ``stored``: newer than the stored date
     and than every earlier reading of the key.  The stored table holds one row
     per key; it is joined on the key, so Spark broadcasts it only when its
     measured size allows."""
-    scanned = prior_newest(_scan_input(valid), ["city"], block_rows)
+    scanned = prior_newest(_scan_input(valid), ["city"], block_rows, ids)
     stored_dates = stored.select("city", F.col("date").alias("stored_date"), F.lit(True).alias("stored"))
     joined = scanned.join(stored_dates, on="city", how="left")
     beats_stored = F.col("stored").isNull() | (
@@ -247,6 +253,7 @@ def cascade(
     valid: DataFrame,
     limit: int = HOT_LIMIT,
     block_rows: int = DEFAULT_BLOCK_ROWS,
+    ids: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Upsert readings into ``parent`` and cascade accepted hot readings into ``child``.
 
@@ -255,7 +262,7 @@ def cascade(
     wins, ties going to the stored child, then the stored parent, then the
     earliest arrival.  A city that cools keeps its child row.
     """
-    accepted = accepted_against(parent, valid, block_rows)
+    accepted = accepted_against(parent, valid, block_rows, ids)
     new_parent = upsert(parent, valid)
     cands = (
         _stored_candidates(child, 2)
@@ -271,13 +278,14 @@ def threshold_overwrite(
     valid: DataFrame,
     limit: int = WARM_LIMIT,
     block_rows: int = DEFAULT_BLOCK_ROWS,
+    ids: DataFrame | None = None,
 ) -> DataFrame:
     """Overwrite table of the variant cascade, started empty.
 
     Per city: its last accepted reading above ``limit``; if none, its stored
     parent row when that is above ``limit``.  Rows stay when a city cools.
     """
-    accepted = accepted_against(parent, valid, block_rows)
+    accepted = accepted_against(parent, valid, block_rows, ids)
     cands = _stored_candidates(parent.where(F.col("temperature") > limit), 0).unionByName(
         _reading_candidates(accepted.where(F.col("temperature") > limit), 1)
     )

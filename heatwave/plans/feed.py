@@ -134,24 +134,32 @@ def newer_wins_upsert(spark: SparkSession, root: str) -> DataFrame:
     return merges.newer_wins(valid_arrivals(spark, root))
 
 
+def _ids(spark: SparkSession, root: str) -> DataFrame:
+    """Arrival numbers of the feed: sizes the scan blocks from one column, nothing parsed."""
+    return feed(spark, root).select("line_id")
+
+
 def accepted_readings(spark: SparkSession, root: str, block_rows: int = merges.DEFAULT_BLOCK_ROWS) -> DataFrame:
-    return merges.accepted_readings(valid_arrivals(spark, root), block_rows)
+    """Readings a newer-wins upsert into an empty table accepts, in arrival order."""
+    return merges.accepted_readings(valid_arrivals(spark, root), block_rows, _ids(spark, root))
 
 
 def rejected_readings(spark: SparkSession, root: str, block_rows: int = merges.DEFAULT_BLOCK_ROWS) -> DataFrame:
-    return merges.rejected_readings(valid_arrivals(spark, root), block_rows)
+    """Readings the upsert rejects, with the time that beat them: a tie or an older time."""
+    return merges.rejected_readings(valid_arrivals(spark, root), block_rows, _ids(spark, root))
 
 
 def parent_change_log(spark: SparkSession, root: str, block_rows: int = merges.DEFAULT_BLOCK_ROWS) -> DataFrame:
-    return merges.change_log(valid_arrivals(spark, root), block_rows)
+    """Each accepted reading with the row it replaced (insert or update)."""
+    return merges.change_log(valid_arrivals(spark, root), block_rows, _ids(spark, root))
 
 
 def hot_cascade_child(spark: SparkSession, root: str, block_rows: int = merges.DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Sticky hot table of a cascade started empty."""
-    accepted = merges.accepted_readings(valid_arrivals(spark, root), block_rows)
+    accepted = merges.accepted_readings(valid_arrivals(spark, root), block_rows, _ids(spark, root))
     return merges.hot_child(accepted)
 
 
 def late_readings(spark: SparkSession, root: str, block_rows: int = merges.DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Readings more than five seconds behind the newest event time seen so far."""
-    return merges.late_readings(valid_arrivals(spark, root), 5, block_rows)
+    return merges.late_readings(valid_arrivals(spark, root), 5, block_rows, _ids(spark, root))

@@ -125,16 +125,17 @@ def start_last_value(stream: DataFrame, snapshot_dir: str, checkpoint: str, trig
 UPSERT, CASCADE, OVERWRITE = "upsert", "cascade", "overwrite"
 
 
-def merge_batch(tables: dict[str, DataFrame], valid: DataFrame, mode: str, block_rows: int = merges.DEFAULT_BLOCK_ROWS) -> dict[str, DataFrame]:
+def merge_batch(tables: dict[str, DataFrame], valid: DataFrame, mode: str,
+                block_rows: int = merges.DEFAULT_BLOCK_ROWS, ids: DataFrame | None = None) -> dict[str, DataFrame]:
     """New versions of the keyed tables after one batch of valid readings."""
     parent = tables["parent"]
     if mode == UPSERT:
         return {"parent": merges.upsert(parent, valid)}
     if mode == CASCADE:
-        new_parent, new_child = merges.cascade(parent, tables["child"], valid, block_rows=block_rows)
+        new_parent, new_child = merges.cascade(parent, tables["child"], valid, block_rows=block_rows, ids=ids)
         return {"parent": new_parent, "child": new_child}
     if mode == OVERWRITE:
-        warm = merges.threshold_overwrite(parent, valid, block_rows=block_rows)
+        warm = merges.threshold_overwrite(parent, valid, block_rows=block_rows, ids=ids)
         # The overwrite table keeps rows of cities that cooled: merge with the previous one.
         kept = tables["warm"].join(warm.select("city"), "city", "left_anti")
         return {"parent": merges.upsert(parent, valid), "warm": kept.unionByName(warm)}
@@ -159,7 +160,7 @@ def start_keyed_merge(stream: DataFrame, tables: KeyedTables, mode: str, checkpo
             bad = recs.where(F.col("reason").isNotNull()).select("line_id", "record_no", "record", "reason")
             write_batch(bad.dropDuplicates(["line_id", "record_no"]), quarantine_dir, batch_id)
         valid = recs.where(F.col("reason").isNull())
-        new = merge_batch(tables.read(before=batch_id), valid, mode)
+        new = merge_batch(tables.read(before=batch_id), valid, mode, ids=batch.select("line_id"))
         tables.write(batch_id, new)
         if jdbc is not None:
             jdbc.apply(batch.sparkSession, tables.read(before=batch_id + 1))
