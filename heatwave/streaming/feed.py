@@ -27,8 +27,9 @@ DEDUPE_DELAY = "1 hour"
 ARCHIVE_READ_SCHEMA = (
     "ts TIMESTAMP, temperature INT, line_id BIGINT, record_no INT, reading_city STRING, city STRING"
 )
-# Files written per city and micro-batch by the archive (spreads a hot city).
-ARCHIVE_SPREAD = 4
+# Writers per city and micro-batch in the archive: a hot city is split over
+# this many tasks, at the price of as many files per city and batch.
+WRITERS_PER_CITY = 2
 
 
 def feed_stream(spark: SparkSession, source_dir: str, name: str = "feed_lines", max_files: int | None = None) -> DataFrame:
@@ -46,18 +47,19 @@ def _start(writer, checkpoint: str, trigger: dict) -> StreamingQuery:
 
 
 def start_archive(stream: DataFrame, archive_dir: str, checkpoint: str, trigger: dict = ONE_SECOND,
-                  min_temperature: int | None = None) -> StreamingQuery:
+                  min_temperature: int | None = None, writers_per_city: int = WRITERS_PER_CITY) -> StreamingQuery:
     """Archive parsed records to Parquet partitioned by city (append only).
 
     The raw value is dropped; records with a null city go to the partition
     for nulls.  ``min_temperature`` keeps only records strictly above it.
-    Rows are spread over a few writers per city so a hot city does not
-    serialize the batch.  The file sink's log makes the output exactly once.
+    Rows are spread over ``writers_per_city`` tasks per city so a hot city
+    does not serialize the batch.  The file sink's log makes the output
+    exactly once.
     """
     recs = readings.explode_records(unique_deliveries(stream), keep=())
     if min_temperature is not None:
         recs = recs.where(F.col("temperature") > min_temperature)
-    spread = F.pmod(F.xxhash64("line_id", "record_no"), F.lit(ARCHIVE_SPREAD))
+    spread = F.pmod(F.xxhash64("line_id", "record_no"), F.lit(writers_per_city))
     out = recs.select(
         "ts", "temperature", "line_id", "record_no", F.col("city").alias("reading_city"), "city"
     ).repartition("city", spread)
