@@ -81,3 +81,27 @@ def spelling_variants(valid: DataFrame) -> DataFrame:
     keyed = per_city.withColumn("city_key", city_key("city"))
     spellings = F.count(F.lit(1)).over(Window.partitionBy("city_key"))
     return keyed.withColumn("spellings", spellings).where(F.col("spellings") >= 2).select("city_key", "city", "n")
+
+
+def city_key_summary(valid: DataFrame) -> DataFrame:
+    """Temperature summary per spelling-insensitive city key.
+
+    Readings are first reduced per raw city (partial aggregation, one row per
+    spelling), the key is derived once per spelling, and the partial
+    statistics are combined per key: counts and sums add, extremes take the
+    extreme, the mean is sum over count.
+    """
+    per_city = valid.groupBy("city").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("temperature").alias("lo"),
+        F.max("temperature").alias("hi"),
+        F.sum("temperature").alias("total"),
+    )
+    keyed = per_city.withColumn("city_key", city_key("city"))
+    return keyed.groupBy("city_key").agg(
+        F.count(F.lit(1)).alias("spellings"),
+        F.sum("n").cast("long").alias("n"),
+        F.min("lo").alias("min_temperature"),
+        F.max("hi").alias("max_temperature"),
+        (F.sum("total") / F.sum("n")).cast("double").alias("avg_temperature"),
+    )

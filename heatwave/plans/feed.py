@@ -75,6 +75,11 @@ def city_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
     return quality.spelling_variants(valid_deliveries(spark, root))
 
 
+def city_key_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Temperature summary per city with spelling variants (case, spaces, Unicode form) merged."""
+    return quality.city_key_summary(valid_deliveries(spark, root))
+
+
 # --- summaries --------------------------------------------------------------
 
 def city_temperature_summary(spark: SparkSession, root: str) -> DataFrame:

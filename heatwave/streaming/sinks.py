@@ -63,6 +63,24 @@ def run(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+def start_console(frame: DataFrame, checkpoint: str, mode: str = "update", num_rows: int = 20,
+                  trigger: dict | None = None) -> StreamingQuery:
+    """Print the rows each micro-batch emits (``append``, ``update`` or ``complete``)."""
+    writer = (
+        frame.writeStream.format("console")
+        .outputMode(mode)
+        .option("numRows", str(num_rows))
+        .option("truncate", "false")
+        .option("checkpointLocation", checkpoint)
+    )
+    return writer.trigger(**(trigger or {"processingTime": "1 second"})).start()
+
+
+def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str]) -> None:
+    """Plain append of rows to a database table (at least once under replays)."""
+    df.write.mode("append").jdbc(url, table, properties=properties)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

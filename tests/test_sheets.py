@@ -86,3 +86,19 @@ def test_export_refuses_overlap(spark, work_dir):
     parts = glob.glob(f"{work_dir}/out/part-*")
     assert len(parts) == 1
     assert open(parts[0]).read().strip() == "2024-01-01 10:00:00,1,2024-01-01 10:00:00,1704103200"
+
+
+def test_csv_folder_reads_like_csv_lines(spark, work_dir):
+    # Made-up grade rows for the test.
+    lines = ['S1,"Last, First",EE,1,2,3,4,30,49.5', "S2,Name,CS", "", "  "]
+    folder = f"{work_dir}/sheets"
+    import os
+
+    os.makedirs(folder)
+    with open(f"{folder}/a.csv", "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    from heatwave.sources.files import csv_folder
+
+    got = sorted(tuple(r) for r in csv_folder(spark, f"{folder}/*.csv", 9).collect())
+    want = sorted(tuple(r)[0:] for r in sheets.grades(lines_of(spark, lines)).collect())
+    assert [r for r in got if r[0] and r[0].strip()] == [r for r in want if r[0] and r[0].strip()]
