@@ -132,7 +132,8 @@ def timed_value_hourly_average(spark: SparkSession, root: str) -> DataFrame:
 def export_timed_values(table: DataFrame, out_dir: str, inputs: list[str] | None = None) -> None:
     """Write the table as exactly one headerless CSV part file in a new folder.
 
-    Refuses an output folder that overlaps an input path.  Timestamps are
+    Refuses an output folder that overlaps an input path.  ``repartition(1)``
+    keeps the upstream work parallel; only the final write is one task.  Timestamps are
     written with seconds and spaces are kept so the file reads back as written.
     """
     for path in inputs or []:
@@ -140,7 +141,7 @@ def export_timed_values(table: DataFrame, out_dir: str, inputs: list[str] | None
         if a.startswith(b) or b.startswith(a):
             raise ValueError(f"output folder {out_dir} overlaps input {path}")
     (
-        table.coalesce(1)
+        table.repartition(1)
         .write.mode("errorifexists")
         .option("header", "false")
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
@@ -150,9 +151,19 @@ def export_timed_values(table: DataFrame, out_dir: str, inputs: list[str] | None
     )
 
 
-def timed_values_export(spark: SparkSession, root: str) -> DataFrame:
-    """Timed values with parsed timestamp and epoch seconds (the export's rows)."""
-    return timed_value_table(spark, root)
+def timed_values_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Read the timed-value drops, add the parsed time stamp and its epoch
+    seconds, export them as one CSV file and print the average value.
+
+    The export goes to ``out_dir`` (default: a new folder below the
+    checkpoint root); the returned frame holds the exported rows.
+    """
+    from heatwave.session import new_work_dir
+
+    table = register_timed_values(spark, root)
+    export_timed_values(table, out_dir or new_work_dir(spark, "timed-values"), inputs=[root])
+    print(f"average value: {spark.sql(TIMED_VALUE_AVERAGE_SQL).first()['avg_value']}")
+    return table
 
 
 def city_temp_csv_read(spark: SparkSession, root: str) -> DataFrame:
