@@ -116,12 +116,24 @@ class KeyedTables:
                 versions.append(int(name[2:]))
         return sorted(versions)
 
+    def is_committed(self, version: int) -> bool:
+        fs, marker = _fs(self.spark, f"{self.root}/v={version}/{COMMIT_MARKER}")
+        return bool(fs.exists(marker))
+
     def read(self, before: int | None = None) -> dict[str, DataFrame]:
-        """Tables as of the newest committed version older than ``before``."""
-        versions = [v for v in self.committed_versions() if before is None or v < before]
-        if not versions:
-            return dict(self.initial)
-        base = f"{self.root}/v={versions[-1]}"
+        """Tables as of the newest committed version older than ``before``.
+
+        Micro-batch ids are consecutive, so version ``before - 1`` is probed
+        first; the folder is listed only when that version is missing.
+        """
+        if before is not None and before > 0 and self.is_committed(before - 1):
+            newest = before - 1
+        else:
+            versions = [v for v in self.committed_versions() if before is None or v < before]
+            if not versions:
+                return dict(self.initial)
+            newest = versions[-1]
+        base = f"{self.root}/v={newest}"
         return {
             name: self.spark.read.schema(df.schema).parquet(f"{base}/{name}") for name, df in self.initial.items()
         }
