@@ -223,3 +223,13 @@ def test_late_drop_report_matches_a_real_stream(spark, work_dir):
         every |= {(s.replace(tzinfo=None), ts.replace(tzinfo=None)), ((s - dt.timedelta(seconds=30)).replace(tzinfo=None), ts.replace(tzinfo=None))}
     assert dropped and counted
     assert dropped == every - counted
+
+
+def test_csv_rejects_beside_the_stream(spark, work_dir):
+    folder = f"{work_dir}/citytemp"
+    lines = ["city,temperature", "Oslo,41", "Rome, 41", "Baku,36.0", "Lima;40", "", "Riga,+38", "Kiev,41,x"]
+    write_drop(folder, "in-0.csv", lines, 0)
+    stream = files.stream_csv_files(spark, folder, keep_corrupt=True)
+    run(drops.start_csv_rejects(stream, folder, f"{work_dir}/rejects", f"{work_dir}/ckpt", DRAIN))
+    got = sorted((r.file_name, r.line) for r in spark.read.parquet(f"{work_dir}/rejects").collect())
+    assert got == sorted(("in-0.csv", line) for line in ["city,temperature", "Rome, 41", "Baku,36.0", "Lima;40"])
