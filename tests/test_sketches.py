@@ -48,3 +48,24 @@ def test_distinct_words_within_five_percent(spark, data_dir):
     exact = text_ops.words(text_plans.lines(spark, root)).distinct().count()
     estimate = text_plans.approx_distinct_words(spark, root).first().distinct_words
     assert abs(estimate - exact) <= 0.05 * exact
+
+
+def test_pattern_parse_matches_python(spark, data_dir):
+    import datetime as dt
+    import re
+
+    root = os.path.join(data_dir, "sf0.01")
+    shape = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}")
+
+    def parse(text):
+        if text is None or not shape.fullmatch(text):
+            return None
+        try:
+            return dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
+        except ValueError:
+            return None
+
+    rows = feed.wire_time_pattern_parse(spark, root).collect()
+    assert rows
+    mismatches = [r for r in rows if parse(r.ts_text) != r.ts]
+    assert not mismatches, mismatches[:5]
