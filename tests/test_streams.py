@@ -233,3 +233,31 @@ def test_csv_rejects_beside_the_stream(spark, work_dir):
     run(drops.start_csv_rejects(stream, folder, f"{work_dir}/rejects", f"{work_dir}/ckpt", DRAIN))
     got = sorted((r.file_name, r.line) for r in spark.read.parquet(f"{work_dir}/rejects").collect())
     assert got == sorted(("in-0.csv", line) for line in ["city,temperature", "Rome, 41", "Baku,36.0", "Lima;40"])
+
+
+def test_text_streams_restart_from_checkpoint(spark, work_dir):
+    folder = f"{work_dir}/drops"
+    write_drop(folder, "t/a.txt", ["x y x", "z"], 0)
+    write_drop(folder, "t/b.txt", ["y w"], 1)
+
+    def start_counts():
+        run(drops.start_batch_word_count(files.stream_text_files(spark, folder), f"{work_dir}/wc", f"{work_dir}/c1",
+                                         DRAIN, show_rows=0))
+
+    def start_new_words():
+        run(drops.start_new_words(files.stream_text_files(spark, folder), f"{work_dir}/seen", f"{work_dir}/new",
+                                  f"{work_dir}/c2", DRAIN))
+
+    start_counts()
+    start_new_words()
+    write_drop(folder, "t/c.txt", ["w v x", ""], 2)
+    start_counts()
+    start_new_words()
+    counts = read_batches(spark, f"{work_dir}/wc")
+    per_file = {(r.file_name, r.word): r.n for r in counts.collect()}
+    assert per_file == {("t/a.txt", "x"): 2, ("t/a.txt", "y"): 1, ("t/a.txt", "z"): 1, ("t/b.txt", "y"): 1,
+                        ("t/b.txt", "w"): 1, ("t/c.txt", "w"): 1, ("t/c.txt", "v"): 1, ("t/c.txt", "x"): 1,
+                        ("t/c.txt", ""): 1}
+    assert counts.select("batch_id").distinct().count() == 3
+    new = {r.file_name: (r.distinct_words, r.new_words) for r in read_batches(spark, f"{work_dir}/new").collect()}
+    assert new == {"t/a.txt": (3, 3), "t/b.txt": (2, 1), "t/c.txt": (4, 2)}
