@@ -13,8 +13,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -196,5 +194,3 @@ class JdbcMerge:
         df = spark.read.jdbc(self.url, table, properties=self.properties)
         return df.where(predicate) if predicate else df
 
-
-BatchFn = Callable[[DataFrame, int], None]

@@ -24,8 +24,6 @@ def test_archive_slice_prunes_partitions(spark, work_dir, data_dir):
     plan = plan_text(df)
     assert "PartitionFilters: [isnotnull(city" in plan
     assert df.count() == rows.where("city = 'Varnholm'").count()
-    scanned = df._jdf.queryExecution().executedPlan().collectLeaves().head().metrics()
-    assert scanned is not None
 
 
 def test_hot_paths_have_no_python(spark, data_dir):
@@ -38,8 +36,15 @@ def test_hot_paths_have_no_python(spark, data_dir):
 
 def test_city_aggregates_combine_before_shuffle(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
-    plan = feed.city_temperature_summary(spark, root)._jdf.queryExecution().executedPlan().toString()
-    assert "partial_" in plan or "HashAggregate" in plan
+    plan = plan_text(feed.city_temperature_summary(spark, root))
+    # The per-city counts are combined in every task before the shuffle by city.
+    assert "partial_count(1)" in plan and "partial_min(temperature" in plan
+
+
+def test_newer_wins_needs_no_dedupe_shuffle(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    plan = plan_text(feed.newer_wins_upsert(spark, root))
+    assert plan.count("Exchange hashpartitioning") == 1 and "partial_max" in plan
 
 
 def test_arrival_scan_partitions_by_city_and_block(spark, data_dir):
@@ -47,4 +52,5 @@ def test_arrival_scan_partitions_by_city_and_block(spark, data_dir):
     df = feed.accepted_readings(spark, root, block_rows=1000)
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "block" in plan
+    # One shuffle of the records on (city, block); the block maxima reuse it.
+    assert "hashpartitioning(city" in plan and "ReusedExchange" in plan
