@@ -22,14 +22,16 @@ from heatwave.streaming.sinks import KeyedTables, JdbcMerge, write_batch
 ONE_SECOND = {"processingTime": "1 second"}
 # How long after its first arrival a copy of a delivery is still recognised.
 DEDUPE_DELAY = "1 hour"
-# The archive's layout as read back by downstream streams.  ``reading_city``
-# keeps the exact city (an empty name and null share the null partition).
+# The archive's layout as read back by downstream jobs.  ``reading_city``
+# keeps the exact city (an empty name and null share the null partition);
+# ``batch_id`` and ``city`` are partition columns.
 ARCHIVE_READ_SCHEMA = (
-    "ts TIMESTAMP, temperature INT, line_id BIGINT, record_no INT, reading_city STRING, city STRING"
+    "ts TIMESTAMP, temperature INT, line_id BIGINT, record_no INT, reading_city STRING, "
+    "batch_id BIGINT, city STRING"
 )
-# Writers per city and micro-batch in the archive: a hot city is split over
-# this many tasks, at the price of as many files per city and batch.
-WRITERS_PER_CITY = 2
+# Rows per archive file: a city with more rows in one micro-batch is split
+# over several writers, so a hot city never serializes the batch.
+ROWS_PER_FILE = 1 << 20
 
 
 def feed_stream(spark: SparkSession, source_dir: str, name: str = "feed_lines", max_files: int | None = None) -> DataFrame:
@@ -46,25 +48,39 @@ def _start(writer, checkpoint: str, trigger: dict) -> StreamingQuery:
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def archive_batch(recs: DataFrame, archive_dir: str, batch_id: int, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Write one micro-batch of records under ``batch_id=N/city=X`` (a replay overwrites N).
+
+    Rows per city are counted first (one small aggregate); each city gets
+    ``ceil(rows / rows_per_file)`` writers, so only hot cities are split.
+    """
+    writers = F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file))).cast("long")
+    counts = recs.groupBy(F.col("city").alias("count_city")).agg(writers.alias("writers"))
+    salted = recs.join(counts, F.col("city").eqNullSafe(F.col("count_city")), "left")
+    salt = F.pmod(F.xxhash64("line_id", "record_no"), F.col("writers"))
+    out = salted.select(
+        "ts", "temperature", "line_id", "record_no", F.col("city").alias("reading_city"), "city", salt.alias("salt")
+    )
+    write_batch(out.repartition("city", "salt").drop("salt"), archive_dir, batch_id, partition_by=["city"])
+
+
 def start_archive(stream: DataFrame, archive_dir: str, checkpoint: str, trigger: dict = ONE_SECOND,
-                  min_temperature: int | None = None, writers_per_city: int = WRITERS_PER_CITY) -> StreamingQuery:
-    """Archive parsed records to Parquet partitioned by city (append only).
+                  min_temperature: int | None = None, rows_per_file: int = ROWS_PER_FILE) -> StreamingQuery:
+    """Archive parsed records to Parquet partitioned by city, append only.
 
     The raw value is dropped; records with a null city go to the partition
-    for nulls.  ``min_temperature`` keeps only records strictly above it.
-    Rows are spread over ``writers_per_city`` tasks per city so a hot city
-    does not serialize the batch.  The file sink's log makes the output
-    exactly once.
+    for nulls.  Copies of a delivery are dropped within the dedupe
+    watermark; each micro-batch is written by ``archive_batch``, so a
+    replayed batch rewrites its own files and nothing is archived twice.
+    ``min_temperature`` keeps only records strictly above it.
     """
-    recs = readings.explode_records(unique_deliveries(stream), keep=())
-    if min_temperature is not None:
-        recs = recs.where(F.col("temperature") > min_temperature)
-    spread = F.pmod(F.xxhash64("line_id", "record_no"), F.lit(writers_per_city))
-    out = recs.select(
-        "ts", "temperature", "line_id", "record_no", F.col("city").alias("reading_city"), "city"
-    ).repartition("city", spread)
-    writer = out.writeStream.format("parquet").outputMode("append").partitionBy("city").option("path", archive_dir)
-    return _start(writer, checkpoint, trigger)
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        recs = readings.explode_records(batch, keep=())
+        if min_temperature is not None:
+            recs = recs.where(F.col("temperature") > min_temperature)
+        archive_batch(recs, archive_dir, batch_id, rows_per_file)
+
+    return _start(unique_deliveries(stream).writeStream.foreachBatch(emit), checkpoint, trigger)
 
 
 def read_archive(spark: SparkSession, archive_dir: str, city: str | None = None) -> DataFrame:

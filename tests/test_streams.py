@@ -99,15 +99,28 @@ def test_archive_exactly_once_across_restart(spark, work_dir):
     src = f"{work_dir}/feed"
     write_feed_files(spark, src, rows[:80], 2)
     ckpt, out = f"{work_dir}/ckpt", f"{work_dir}/archive"
-    run(jobs.start_archive(jobs.feed_stream(spark, src, max_files=1), out, ckpt, DRAIN))
+
+    def start():
+        run(jobs.start_archive(jobs.feed_stream(spark, src, max_files=1), out, ckpt, DRAIN, rows_per_file=5))
+
+    start()
     write_feed_files(spark, f"{src}/x", rows[80:], 1)
     os.rename(f"{src}/x/feed_lines-000.parquet", f"{src}/feed_lines-500.parquet")
-    run(jobs.start_archive(jobs.feed_stream(spark, src, max_files=1), out, ckpt, DRAIN))
+    start()
+    # Replay the last batch: its files are rewritten, not added.
+    last = max(int(n) for n in os.listdir(f"{ckpt}/commits") if n.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        if os.path.exists(f"{ckpt}/commits/{name}"):
+            os.remove(f"{ckpt}/commits/{name}")
+    start()
     got = jobs.read_archive(spark, out)
     want = readings.records(spark.createDataFrame(rows, FEED_SCHEMA), keep=())
     cols = ["line_id", "record_no", "city", "temperature"]
     assert rows_of(got, cols) == rows_of(want, cols)
-    # Reading one city touches only its partition.
+    # A city with more rows than rows_per_file in a batch is split over several files.
+    first_batch_oslo = [f for f in os.listdir(f"{out}/batch_id=0/city=Oslo") if f.endswith(".parquet")]
+    assert len(first_batch_oslo) > 1
+    # Reading one city touches only its partitions.
     plan = jobs.read_archive(spark, out, city="Oslo")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(city" in plan and "(city#" in plan
 
