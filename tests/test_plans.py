@@ -54,3 +54,11 @@ def test_arrival_scan_partitions_by_city_and_block(spark, data_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     # One shuffle of the records on (city, block); the block maxima reuse it.
     assert "hashpartitioning(city" in plan and "ReusedExchange" in plan
+
+
+def test_hot_scan_filter_reaches_the_storage_scan(spark, data_dir):
+    from heatwave.plans import streams
+
+    df = streams.db_append_hot_scan(spark, os.path.join(data_dir, "sf0.001"))
+    plan = plan_text(df)
+    assert "PushedFilters: [IsNotNull(temperature), GreaterThan(temperature,40)]" in plan
