@@ -274,3 +274,22 @@ def test_text_streams_restart_from_checkpoint(spark, work_dir):
     assert counts.select("batch_id").distinct().count() == 3
     new = {r.file_name: (r.distinct_words, r.new_words) for r in read_batches(spark, f"{work_dir}/new").collect()}
     assert new == {"t/a.txt": (3, 3), "t/b.txt": (2, 1), "t/c.txt": (4, 2)}
+
+
+def test_uncommitted_version_is_invisible(spark, work_dir):
+    initial = spark.createDataFrame([("Oslo", BASE, 30)], KEYED)
+    tables = KeyedTables(spark, f"{work_dir}/tables", {"parent": initial, "child": initial.limit(0)})
+    v0 = spark.createDataFrame([("Oslo", BASE + dt.timedelta(seconds=5), 41)], KEYED)
+    tables.write(0, {"parent": v0, "child": v0})
+    # A crash after writing only the parent of version 1: no commit marker.
+    spark.createDataFrame([("Oslo", BASE + dt.timedelta(seconds=9), 20)], KEYED).write.parquet(
+        f"{work_dir}/tables/v=1/parent"
+    )
+    assert tables.committed_versions() == [0]
+    seen = tables.read(before=2)
+    assert [(r.city, r.temperature) for r in seen["parent"].collect()] == [("Oslo", 41)]
+    # The retried batch rewrites version 1 completely and commits it.
+    v1 = spark.createDataFrame([("Oslo", BASE + dt.timedelta(seconds=9), 20)], KEYED)
+    tables.write(1, {"parent": v1, "child": v0})
+    assert tables.committed_versions() == [0, 1]
+    assert [r.temperature for r in tables.read()["parent"].collect()] == [20]
