@@ -48,12 +48,19 @@ def _start(writer, checkpoint: str, trigger: dict) -> StreamingQuery:
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def archive_batch(recs: DataFrame, archive_dir: str, batch_id: int, rows_per_file: int = ROWS_PER_FILE) -> None:
+def archive_batch(recs: DataFrame, archive_dir: str, batch_id: int, rows_per_file: int = ROWS_PER_FILE,
+                  total_rows: int | None = None) -> None:
     """Write one micro-batch of records under ``batch_id=N/city=X`` (a replay overwrites N).
 
     Rows per city are counted first (one small aggregate); each city gets
-    ``ceil(rows / rows_per_file)`` writers, so only hot cities are split.
+    ``ceil(rows / rows_per_file)`` writers, so only hot cities are split.  A
+    batch of at most ``rows_per_file`` rows (``total_rows``) needs no split
+    and skips the count.
     """
+    cols = ["ts", "temperature", "line_id", "record_no", F.col("city").alias("reading_city"), "city"]
+    if total_rows is not None and total_rows <= rows_per_file:
+        write_batch(recs.select(*cols).repartition("city"), archive_dir, batch_id, partition_by=["city"])
+        return
     writers = F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file))).cast("long")
     counts = recs.groupBy(F.col("city").alias("count_city")).agg(writers.alias("writers"))
     salted = recs.join(counts, F.col("city").eqNullSafe(F.col("count_city")), "left")
@@ -78,7 +85,12 @@ def start_archive(stream: DataFrame, archive_dir: str, checkpoint: str, trigger:
         recs = readings.explode_records(batch, keep=())
         if min_temperature is not None:
             recs = recs.where(F.col("temperature") > min_temperature)
-        archive_batch(recs, archive_dir, batch_id, rows_per_file)
+        # Counted, then written: compute the batch once.
+        recs.persist()
+        total = recs.count()
+        if total:
+            archive_batch(recs, archive_dir, batch_id, rows_per_file, total)
+        recs.unpersist()
 
     return _start(unique_deliveries(stream).writeStream.foreachBatch(emit), checkpoint, trigger)
 
