@@ -93,13 +93,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 class KeyedTables:
     """Keyed tables kept as committed versions below ``root``.
 
-    ``initial`` gives each table's contents before the first batch.
+    ``initial`` gives each table's contents before the first batch.  Versions
+    this instance wrote are pruned once ``keep`` newer ones are committed
+    (a replayed batch needs only the version before it); versions from other
+    runs are never touched.  ``keep=None`` keeps everything.
     """
 
-    def __init__(self, spark: SparkSession, root: str, initial: dict[str, DataFrame]):
+    def __init__(self, spark: SparkSession, root: str, initial: dict[str, DataFrame], keep: int | None = 3):
+        if keep is not None and keep < 2:
+            raise ValueError("keep at least 2 versions so a replayed batch finds its predecessor")
         self.spark = spark
         self.root = root.rstrip("/")
         self.initial = initial
+        self.keep = keep
+        self.written: list[int] = []
 
     def committed_versions(self) -> list[int]:
         fs, hpath = _fs(self.spark, self.root)
@@ -145,6 +152,19 @@ class KeyedTables:
         for name, df in tables.items():
             df.write.mode("overwrite").parquet(f"{base}/{name}")
         fs.create(marker, True).close()
+        if version not in self.written:
+            self.written.append(version)
+        self._prune(version)
+
+    def _prune(self, newest: int) -> None:
+        """Delete versions written by this instance that ``keep`` newer ones supersede."""
+        if self.keep is None:
+            return
+        stale = [v for v in self.written if v <= newest - self.keep]
+        for version in stale:
+            fs, path = _fs(self.spark, f"{self.root}/v={version}")
+            fs.delete(path, True)
+            self.written.remove(version)
 
 
 class JdbcMerge:

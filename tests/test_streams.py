@@ -293,3 +293,15 @@ def test_uncommitted_version_is_invisible(spark, work_dir):
     tables.write(1, {"parent": v1, "child": v0})
     assert tables.committed_versions() == [0, 1]
     assert [r.temperature for r in tables.read()["parent"].collect()] == [20]
+
+
+def test_versions_pruned_within_a_run_only(spark, work_dir):
+    base = spark.createDataFrame([("Oslo", BASE, 30)], KEYED)
+    root = f"{work_dir}/tables"
+    # A version left by an earlier run is never removed.
+    KeyedTables(spark, root, {"parent": base}, keep=None).write(0, {"parent": base})
+    tables = KeyedTables(spark, root, {"parent": base}, keep=2)
+    for version in range(1, 6):
+        tables.write(version, {"parent": base})
+    assert tables.committed_versions() == [0, 4, 5]
+    assert [r.city for r in tables.read(before=5)["parent"].collect()] == ["Oslo"]
