@@ -105,3 +105,26 @@ def city_key_summary(valid: DataFrame) -> DataFrame:
         F.max("hi").alias("max_temperature"),
         (F.sum("total") / F.sum("n")).cast("double").alias("avg_temperature"),
     )
+
+
+# A reading printed on a 12-hour clock without AM/PM sits 12 hours off its
+# arrival time; within this tolerance the shift is taken to be the clock's.
+TWELVE_HOURS_S = 12 * 3600
+CLOCK_TOLERANCE_S = 15 * 60
+# Share of shifted readings above which a sender is reported as a 12-hour clock.
+CLOCK_SHARE = 0.05
+
+
+def twelve_hour_clock_senders(valid: DataFrame) -> DataFrame:
+    """Per sender: valid readings, those 12 hours (within 15 minutes) off their
+    arrival time in either direction, their share, and whether the sender
+    evidently prints a 12-hour clock without AM/PM."""
+    lag = (F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("ts"))) / F.lit(1_000_000.0)
+    shifted = F.abs(F.abs(lag) - F.lit(TWELVE_HOURS_S)) < F.lit(CLOCK_TOLERANCE_S)
+    per_sender = valid.groupBy("sender_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(shifted).alias("shifted")
+    )
+    share = (F.col("shifted") / F.col("n")).cast("double")
+    return per_sender.select(
+        "sender_id", "n", "shifted", share.alias("share"), (share >= F.lit(CLOCK_SHARE)).alias("twelve_hour_clock")
+    )

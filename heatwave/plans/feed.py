@@ -80,6 +80,11 @@ def city_key_summary(spark: SparkSession, root: str) -> DataFrame:
     return quality.city_key_summary(valid_deliveries(spark, root))
 
 
+def twelve_hour_clock_senders(spark: SparkSession, root: str) -> DataFrame:
+    """Senders whose readings sit 12 hours off arrival: clocks printing 12-hour time without AM/PM."""
+    return quality.twelve_hour_clock_senders(valid_deliveries(spark, root))
+
+
 # --- summaries --------------------------------------------------------------
 
 def city_temperature_summary(spark: SparkSession, root: str) -> DataFrame:
