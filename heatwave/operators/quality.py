@@ -128,3 +128,22 @@ def twelve_hour_clock_senders(valid: DataFrame) -> DataFrame:
     return per_sender.select(
         "sender_id", "n", "shifted", share.alias("share"), (share >= F.lit(CLOCK_SHARE)).alias("twelve_hour_clock")
     )
+
+
+def twelve_hour_corrections(valid: DataFrame) -> DataFrame:
+    """Readings of 12-hour-clock senders whose event time sits 12 hours off arrival,
+    with the event time moved by 12 hours toward the arrival time.
+
+    The per-sender flags are one row per sender; the join lets adaptive
+    execution broadcast them when their measured size allows.
+    """
+    flagged = twelve_hour_clock_senders(valid).where("twelve_hour_clock").select("sender_id")
+    lag = (F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("ts"))) / F.lit(1_000_000.0)
+    shifted = F.abs(F.abs(lag) - F.lit(TWELVE_HOURS_S)) < F.lit(CLOCK_TOLERANCE_S)
+    twelve = F.make_interval(hours=F.lit(12))
+    corrected = F.when(lag > 0, F.col("ts") + twelve).otherwise(F.col("ts") - twelve)
+    return (
+        valid.join(flagged, "sender_id", "left_semi")
+        .where(shifted)
+        .select("line_id", "record_no", "sender_id", "city", "ts", corrected.alias("corrected_ts"), "temperature")
+    )

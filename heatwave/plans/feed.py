@@ -85,6 +85,11 @@ def twelve_hour_clock_senders(spark: SparkSession, root: str) -> DataFrame:
     return quality.twelve_hour_clock_senders(valid_deliveries(spark, root))
 
 
+def twelve_hour_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Readings of 12-hour-clock senders with their event time moved next to arrival."""
+    return quality.twelve_hour_corrections(valid_deliveries(spark, root))
+
+
 # --- summaries --------------------------------------------------------------
 
 def city_temperature_summary(spark: SparkSession, root: str) -> DataFrame:
