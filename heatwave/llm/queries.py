@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatwave.llm import (hilbert, merkle, mixing, ngram_join, packing, quality_rules, token_counts, token_files)
-from heatwave.llm.work import read_documents
+from heatwave.llm import (cover_tree, hilbert, merkle, mixing, ngram_join, packing, quality_rules, token_counts,
+                          token_files)
+from heatwave.llm.work import read_documents, send_package
 from heatwave.session import new_work_dir
 from heatwave.sources.tables import read_table
 
@@ -75,3 +76,9 @@ def document_token_files(spark: SparkSession, root: str) -> DataFrame:
     parts = token_files.write_token_files(read_documents(spark, root), folder, tokenizer_file("byte_bpe_50k.json"), 2)
     found = token_files.read_token_files(parts, folder)
     return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The ten rows nearest to every hundredth embedding, by inner product over whole numbers."""
+    send_package(spark)
+    return cover_tree.nearest_rows(read_table(spark, root, "embeddings"), "vec_id % 100 = 0")
