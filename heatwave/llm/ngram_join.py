@@ -221,16 +221,19 @@ def similar_documents(docs: DataFrame, size: int = 5, num: int = 80, den: int =
             edges = []
             for members in batch.column(0).to_pylist():
                 counts = [np.frombuffer(m["spread"], "<u2").astype(np.int64) for m in members]
-                bins = min(map(len, counts))
-                counts = np.stack([folded(c, bins) for c in counts])
-                sizes, left, reached = counts.sum(axis=1), np.arange(len(members)), []
+                sizes, left, reached = np.array([c.sum() for c in counts]), np.arange(len(members)), []
                 while len(left):
                     if not reached:
                         reached, left = [int(left[0])], left[1:]
                         continue
                     at = reached.pop()
-                    most = np.minimum(counts[left], counts[at]).sum(axis=1)
-                    hit = linked(sizes[left], most, sizes[at], num, den)
+                    # Sets of very different size are never similar; the rest differ by one halving of the bins at most.
+                    hit = linked(sizes[left], np.minimum(sizes[left], sizes[at]), sizes[at], num, den)
+                    if hit.any():
+                        near = [counts[i] for i in left[hit]]
+                        bins = min(len(counts[at]), *map(len, near))
+                        most = np.minimum([folded(c, bins) for c in near], folded(counts[at], bins)).sum(axis=1)
+                        hit[hit] = linked(sizes[left[hit]], most, sizes[at], num, den)
                     edges += [(members[at]["content"], members[i]["content"]) for i in left[hit]]
                     reached += left[hit].tolist()
                     left = left[~hit]
