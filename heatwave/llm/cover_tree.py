@@ -130,9 +130,9 @@ def nearest_rows(vectors: DataFrame, query: str, k: int = 10, scale: int = 1024,
     # So many queries that a group of them fits a task beside a block.
     teams = 1 + placed.where(query).count() // block_rows
     met = placed.where(query).select(
-        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).cast("long").alias("block"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"),
         F.pmod(F.xxhash64("vec_id"), F.lit(teams)).alias("team"), F.col("vec_id").alias("query_id"), F.col("v").alias("q"))
-    data = data.select("block", F.explode(F.sequence(F.lit(0), F.lit(teams - 1))).cast("long").alias("team"), "vec_id", "v")
+    data = data.select("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(teams - 1).cast("long"))).alias("team"), "vec_id", "v")
 
     def find(asked: pa.Table, held: pa.Table) -> pa.Table:
         held = held.sort_by("vec_id")
