@@ -20,10 +20,10 @@ def csv_columns(line: Column, n_columns: int) -> Column:
     """Parse a CSV line into a struct of ``n_columns`` strings.
 
     Fields split at commas; a double-quoted field may hold commas and loses
-    its quotes; an empty field is null; spaces are kept; missing fields are
+    its quotes, with a doubled quote inside it read as one; an empty field is null; spaces are kept; missing fields are
     null and fields past the last column are dropped.
     """
-    return F.from_csv(line, F.lit(csv_string_schema(n_columns)), {"mode": "PERMISSIVE"})
+    return F.from_csv(line, F.lit(csv_string_schema(n_columns)), {"mode": "PERMISSIVE", "escape": '"'})
 
 
 def decimal_number(text: Column) -> Column:

@@ -33,8 +33,8 @@ def split_records(value: Column) -> Column:
     has_break = F.contains(value, F.lit("\n")) | F.contains(value, F.lit("\r"))
     return (
         F.when(~has_break, F.array(value))
-        .when(value.rlike(r"^[\r\n]+$"), F.array().cast("array<string>"))
-        .otherwise(F.split(F.regexp_replace(value, r"[\r\n]+$", ""), RECORD_BREAK, -1))
+        .when(value.rlike(r"^[\r\n]+\z"), F.array().cast("array<string>"))
+        .otherwise(F.split(F.regexp_replace(value, r"[\r\n]+\z", ""), RECORD_BREAK, -1))
     )
 
 

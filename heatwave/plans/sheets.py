@@ -8,10 +8,13 @@ failing the query.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from heatwave.operators import sheets
 from heatwave.session import use_utc
+from heatwave.sources.files import encoded_path
 from heatwave.sources.tables import read_table
 
 # SQL for "the column as a double when, trimmed of spaces, it is a decimal number".
@@ -132,12 +135,14 @@ def timed_value_hourly_average(spark: SparkSession, root: str) -> DataFrame:
 def export_timed_values(table: DataFrame, out_dir: str, inputs: list[str] | None = None) -> None:
     """Write the table as exactly one headerless CSV part file in a new folder.
 
-    Refuses an output folder that overlaps an input path.  ``repartition(1)``
+    Refuses an output folder that overlaps an input path or the folder an input pattern starts from.  ``repartition(1)``
     keeps the upstream work parallel; only the final write is one task.  Timestamps are
     written with seconds and spaces are kept so the file reads back as written.
     """
     for path in inputs or []:
-        a, b = out_dir.rstrip("/") + "/", path.rstrip("/") + "/"
+        fixed = re.split(r"[*?\[{]", path)[0]
+        fixed = fixed if fixed == path else fixed.rpartition("/")[0] or "."
+        a, b = (encoded_path(table.sparkSession, p) + "/" for p in (out_dir, fixed))
         if a.startswith(b) or b.startswith(a):
             raise ValueError(f"output folder {out_dir} overlaps input {path}")
     (
@@ -174,10 +179,3 @@ def city_temp_csv_read(spark: SparkSession, root: str) -> DataFrame:
 def city_temp_csv_rejects(spark: SparkSession, root: str) -> DataFrame:
     """City-temperature lines whose temperature cannot be read."""
     return sheets.city_temp_rejects(read_table(spark, root, "city_temp_lines"))
-
-
-def hot_cities(spark: SparkSession, root: str, limit: int = 35) -> DataFrame:
-    """Cities of the city-temperature drops whose temperature is above ``limit``."""
-    from pyspark.sql import functions as F
-
-    return city_temp_csv_read(spark, root).where(F.col("temperature") > limit).select("city")

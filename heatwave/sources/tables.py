@@ -35,12 +35,9 @@ def stream_table(
     schema: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the Parquet files of one table as they appear in ``root``.
-
-    New files named ``<name>.parquet`` or ``<name>-*.parquet`` (or files
-    inside a ``<name>.parquet`` folder) are picked up by later triggers.
-    """
+    """Stream the table ``<name>.parquet``: one file, or a folder whose new files later triggers pick up."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(root)
+    # A pattern that only this name matches: a plain path would have to be a folder.
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parque[t]")

@@ -1,14 +1,14 @@
 """Streaming jobs over the wire feed.
 
 The feed folder receives Parquet files of deliveries (line_id, received_at,
-sender_id, value).  Copies of a delivery (same line_id) are dropped within a
-watermark on arrival time, so the dedupe state stays bounded; merges and
-last-value state are insensitive to copies and skip that step.
+sender_id, value).  Copies of a delivery (same line_id) are dropped however
+late they arrive; merges and last-value state are insensitive to copies and
+skip that step.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,12 +16,10 @@ from heatwave.operators import merges, readings
 from heatwave.operators.windows import WATERMARK_DELAY, sliding_count
 from heatwave.functions.text import pair_text
 from heatwave.sources.tables import FEED_SCHEMA, stream_table
-from heatwave.streaming.sinks import KeyedTables, JdbcMerge, write_batch
+from heatwave.streaming.sinks import KeyedTables, JdbcMerge, make_folder, read_batches, write_batch
 
 # Processing-time trigger of the service's streams: one-second micro-batches.
 ONE_SECOND = {"processingTime": "1 second"}
-# How long after its first arrival a copy of a delivery is still recognised.
-DEDUPE_DELAY = "1 hour"
 # The archive's layout as read back by downstream jobs.  ``reading_city``
 # keeps the exact city (an empty name and null share the null partition);
 # ``batch_id`` and ``city`` are partition columns.
@@ -39,9 +37,14 @@ def feed_stream(spark: SparkSession, source_dir: str, name: str = "feed_lines",
     return stream_table(spark, source_dir, name, FEED_SCHEMA, max_files)
 
 
-def unique_deliveries(stream: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
-    """Drop copies of a delivery that arrive within ``delay`` of each other."""
-    return stream.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["line_id"])
+def unique_deliveries(stream: DataFrame) -> DataFrame:
+    """Drop copies of a delivery.
+
+    No watermark bounds this: it would also discard deliveries that arrive late
+    for the first time.  The state keeps one number per delivery ever seen, so
+    long-running feeds should keep it in RocksDB.
+    """
+    return stream.dropDuplicates(["line_id"])
 
 
 def _start(writer, checkpoint: str, trigger: dict) -> StreamingQuery:
@@ -76,8 +79,7 @@ def start_archive(stream: DataFrame, archive_dir: str, checkpoint: str, trigger:
     """Archive parsed records to Parquet partitioned by city, append only.
 
     The raw value is dropped; records with a null city go to the partition
-    for nulls.  Copies of a delivery are dropped within the dedupe
-    watermark; each micro-batch is written by ``archive_batch``, so a
+    for nulls.  Copies of a delivery are dropped; each micro-batch is written by ``archive_batch``, so a
     replayed batch rewrites its own files and nothing is archived twice.
     ``min_temperature`` keeps only records strictly above it.
     """
@@ -92,17 +94,24 @@ def start_archive(stream: DataFrame, archive_dir: str, checkpoint: str, trigger:
             archive_batch(recs, archive_dir, batch_id, rows_per_file, total)
         recs.unpersist()
 
+    make_folder(stream.sparkSession, archive_dir)
     return _start(unique_deliveries(stream).writeStream.foreachBatch(emit), checkpoint, trigger)
 
 
+def in_city(city: str) -> Column:
+    """Rows of exactly this city, reading its partition alone; an empty name lies in the partition for nulls."""
+    partition = F.col("city").isNull() if city == "" else F.col("city") == F.lit(city)
+    return partition & (F.col("reading_city") == F.lit(city))
+
+
 def read_archive(spark: SparkSession, archive_dir: str, city: str | None = None) -> DataFrame:
     """Archived records (ts, temperature, line_id, record_no, city).
 
     With ``city`` only that city's partition is listed and read.
     """
-    rows = spark.read.schema(ARCHIVE_READ_SCHEMA).parquet(archive_dir)
+    rows = read_batches(spark, archive_dir, ARCHIVE_READ_SCHEMA)
     if city is not None:
-        rows = rows.where(F.col("city") == F.lit(city))
+        rows = rows.where(in_city(city))
     return rows.select("ts", "temperature", "line_id", "record_no", F.col("reading_city").alias("city"))
 
 

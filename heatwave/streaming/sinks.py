@@ -32,11 +32,20 @@ def write_batch(df: DataFrame, out_dir: str, batch_id: int, fmt: str = "parquet"
     )
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create ``folder``, so that jobs can follow it before anything is written there."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
+
+
 def read_batches(spark: SparkSession, out_dir: str, schema: str | None = None) -> DataFrame:
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema)
-    return reader.parquet(out_dir)
+    """What a job has stored; with ``schema``, no rows if it has stored nothing yet."""
+    if schema is None:
+        return spark.read.parquet(out_dir)
+    path = spark._jvm.org.apache.hadoop.fs.Path(out_dir)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(out_dir)
 
 
 def latest_per_key(rows: DataFrame, keys: list[str], order: str = "batch_id") -> DataFrame:

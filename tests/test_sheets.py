@@ -90,7 +90,7 @@ def test_export_refuses_overlap(spark, work_dir):
 
 def test_csv_folder_reads_like_csv_lines(spark, work_dir):
     # Made-up grade rows for the test.
-    lines = ['S1,"Last, First",EE,1,2,3,4,30,49.5', "S2,Name,CS", "", "  "]
+    lines = ['S1,"Last, First",EE,1,2,3,4,30,49.5', "S2,Name,CS", 'S3,"a""b",ME', "", "  "]
     folder = f"{work_dir}/sheets"
     import os
 
@@ -99,6 +99,15 @@ def test_csv_folder_reads_like_csv_lines(spark, work_dir):
         fh.write("\n".join(lines) + "\n")
     from heatwave.sources.files import csv_folder
 
-    got = sorted(tuple(r) for r in csv_folder(spark, f"{folder}/*.csv", 9).collect())
-    want = sorted(tuple(r)[0:] for r in sheets.grades(lines_of(spark, lines)).collect())
-    assert [r for r in got if r[0] and r[0].strip()] == [r for r in want if r[0] and r[0].strip()]
+    got = sorted(map(str, map(tuple, csv_folder(spark, f"{folder}/*.csv", 9).collect())))
+    want = sorted(map(str, map(tuple, sheets.grades(lines_of(spark, lines)).collect())))
+    assert got == want and len(got) == len(lines)
+
+
+def test_export_refuses_a_folder_that_its_input_pattern_covers(spark, work_dir):
+    import pytest
+
+    from heatwave.plans.sheets import export_timed_values
+
+    with pytest.raises(ValueError):
+        export_timed_values(spark.range(1).toDF("x"), f"{work_dir}/in/out", inputs=[f"{work_dir}/in/*.csv"])

@@ -43,12 +43,12 @@ def made_up_feed(seed=7, n=120):
 
 
 def write_feed_files(spark, folder, rows, parts):
-    os.makedirs(folder, exist_ok=True)
+    os.makedirs(f"{folder}/feed_lines.parquet", exist_ok=True)
     size = (len(rows) + parts - 1) // parts
     for k in range(parts):
         chunk = rows[k * size:(k + 1) * size]
         pdf = spark.createDataFrame(chunk, FEED_SCHEMA).toPandas()
-        path = f"{folder}/feed_lines-{k:03d}.parquet"
+        path = f"{folder}/feed_lines.parquet/part-{k:03d}.parquet"
         pdf.to_parquet(path, index=False, coerce_timestamps="us", allow_truncated_timestamps=True)
         os.utime(path, (1_700_000_000 + k, 1_700_000_000 + k))
 
@@ -74,7 +74,7 @@ def test_cascade_stream_batches_restart_and_replay(spark, work_dir):
     assert tables.committed_versions() == [0, 1, 2]
     # New files after a restart continue from the checkpoint.
     write_feed_files(spark, f"{src}/later", rows[150:], 1)
-    os.rename(f"{src}/later/feed_lines-000.parquet", f"{src}/feed_lines-900.parquet")
+    os.rename(f"{src}/later/feed_lines.parquet/part-000.parquet", f"{src}/feed_lines.parquet/part-900.parquet")
     start()
     # Replay the last batch: drop its commit so Spark runs it again.
     last = max(tables.committed_versions())
@@ -105,7 +105,7 @@ def test_archive_exactly_once_across_restart(spark, work_dir):
 
     start()
     write_feed_files(spark, f"{src}/x", rows[80:], 1)
-    os.rename(f"{src}/x/feed_lines-000.parquet", f"{src}/feed_lines-500.parquet")
+    os.rename(f"{src}/x/feed_lines.parquet/part-000.parquet", f"{src}/feed_lines.parquet/part-500.parquet")
     start()
     # Replay the last batch: its files are rewritten, not added.
     last = max(int(n) for n in os.listdir(f"{ckpt}/commits") if n.isdigit())
@@ -132,7 +132,7 @@ def test_last_value_state_survives_restart(spark, work_dir):
     ckpt, snaps = f"{work_dir}/ckpt", f"{work_dir}/snaps"
     run(jobs.start_last_value(jobs.feed_stream(spark, src, max_files=1), snaps, ckpt, DRAIN, show_rows=0))
     write_feed_files(spark, f"{src}/x", rows[100:], 1)
-    os.rename(f"{src}/x/feed_lines-000.parquet", f"{src}/feed_lines-500.parquet")
+    os.rename(f"{src}/x/feed_lines.parquet/part-000.parquet", f"{src}/feed_lines.parquet/part-500.parquet")
     run(jobs.start_last_value(jobs.feed_stream(spark, src, max_files=1), snaps, ckpt, DRAIN, show_rows=0))
     state = read_batches(spark, f"{snaps}/state")
     newest = state.where(F.col("batch_id") == state.agg(F.max("batch_id")).scalar())
@@ -146,11 +146,11 @@ def test_last_value_state_survives_restart(spark, work_dir):
 
 def test_window_count_drops_late_rows(spark, work_dir):
     src = f"{work_dir}/archive"
-    os.makedirs(src)
+    os.makedirs(f"{src}/archived_readings.parquet")
     batches = [["10:00:10", "10:00:10", "10:00:40"], ["10:02:10"], ["10:02:11"], ["10:00:15", "10:02:01"]]
     for k, times in enumerate(batches):
         rows = [(k, dt.datetime.fromisoformat(f"2024-01-01T{t}+00:00"), "Oslo", 40) for t in times]
-        path = f"{src}/archived_readings-{k}.parquet"
+        path = f"{src}/archived_readings.parquet/part-{k}.parquet"
         spark.createDataFrame(rows, "batch_id BIGINT, ts TIMESTAMP, city STRING, temperature INT").toPandas().to_parquet(path, coerce_timestamps="us")
         os.utime(path, (1_700_000_000 + k, 1_700_000_000 + k))
     stream = stream_table(spark, src, "archived_readings", "ts TIMESTAMP, city STRING, temperature INT", 1)
@@ -214,13 +214,13 @@ def test_late_drop_report_matches_a_real_stream(spark, work_dir):
     from heatwave.plans.streams import archive_late_drops
 
     src = f"{work_dir}/archive"
-    os.makedirs(src)
+    os.makedirs(f"{src}/archived_readings.parquet")
     batches = [["10:00:10"], ["10:02:10"], ["10:00:15"], ["10:02:20"], ["10:00:20", "10:01:31"], ["10:00:50"]]
     all_rows = []
     for k, times in enumerate(batches):
         rows = [(k, dt.datetime.fromisoformat(f"2024-01-01T{t}+00:00"), "Oslo", 40) for t in times]
         all_rows += rows
-        path = f"{src}/archived_readings-{k}.parquet"
+        path = f"{src}/archived_readings.parquet/part-{k}.parquet"
         spark.createDataFrame(rows, "batch_id BIGINT, ts TIMESTAMP, city STRING, temperature INT").toPandas().to_parquet(
             path, coerce_timestamps="us"
         )
@@ -305,3 +305,37 @@ def test_versions_pruned_within_a_run_only(spark, work_dir):
         tables.write(version, {"parent": base})
     assert tables.committed_versions() == [0, 4, 5]
     assert [r.city for r in tables.read(before=5)["parent"].collect()] == ["Oslo"]
+
+
+def test_tables_stream_from_one_file_a_folder_or_nothing(spark, work_dir):
+    from heatwave.plans import streams
+
+    rows = made_up_feed(n=30)
+    write_feed_files(spark, f"{work_dir}/parts", rows, 3)
+    for name, kept in (("one", rows), ("none", [])):
+        os.makedirs(f"{work_dir}/{name}")
+        pdf = spark.createDataFrame(kept, FEED_SCHEMA).toPandas()
+        pdf = pdf.astype({"line_id": "int64", "sender_id": "int32", "value": "object"})
+        import pyarrow as pa
+        import pyarrow.parquet as pq
+
+        schema = pa.schema([("line_id", pa.int64()), ("received_at", pa.timestamp("us", "UTC")),
+                            ("sender_id", pa.int32()), ("value", pa.string())])
+        pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in kept], schema), f"{work_dir}/{name}/feed_lines.parquet")
+        # A table whose name only begins alike is another table.
+        pq.write_table(pa.table({"line_id": [1]}), f"{work_dir}/{name}/feed_lines_old.parquet")
+    for query in (streams.readings_parquet_archive, streams.event_time_running_count_stream, streams.feed_window_timestamp_count):
+        found = {n: sorted(map(str, query(spark, f"{work_dir}/{n}").collect())) for n in ("parts", "one", "none")}
+        assert found["parts"] == found["one"] and found["one"] and not found["none"]
+
+
+def test_late_deliveries_count_and_late_copies_do_not(spark, work_dir):
+    hour = dt.timedelta(hours=1)
+    first = (1, BASE, 1, f"{BASE:%Y-%m-%d %H:%M:%S},Oslo,20")
+    rows = [first, (2, BASE + 4 * hour, 1, first[3]), (3, BASE + hour, 1, first[3]), first]
+    write_feed_files(spark, f"{work_dir}/late", rows, 4)
+    stream = jobs.feed_stream(spark, f"{work_dir}/late", max_files=1)
+    run(jobs.start_archive(stream, f"{work_dir}/archive", f"{work_dir}/check", DRAIN))
+    assert sorted(r.line_id for r in jobs.read_archive(spark, f"{work_dir}/archive").select("ts").join(
+        spark.read.parquet(f"{work_dir}/archive").select("ts", "line_id"), "ts").select("line_id").distinct().collect()) == [1, 2, 3]
+    assert jobs.read_archive(spark, f"{work_dir}/archive").count() == 3

@@ -91,3 +91,11 @@ def test_wire_timestamp_is_utc_regardless_of_pattern(spark):
     df = spark.createDataFrame([("2024-03-04 12:53:59",)], "s STRING")
     got = df.select(wire.wire_timestamp(F.col("s")).alias("t")).first().t
     assert as_utc(got) == dt.datetime(2024, 3, 4, 12, 53, 59, tzinfo=dt.timezone.utc)
+
+
+def test_a_unicode_line_separator_is_no_line_break(spark):
+    from heatwave.functions.wire import split_records
+
+    # A made-up value: a record, a line break, then a record that is one U+2028.
+    row = spark.createDataFrame([("a\n\u2028",)], "value string").select(split_records(F.col("value")).alias("r")).first()
+    assert row.r == ["a", "\u2028"]
