@@ -29,6 +29,8 @@ STEP_TOKENS = 2_000_000
 # frequent ones, are sent to the executors.  Neither changes the result: any choice
 # of frequent tokens finds every link.
 FREQUENT_FROM, FREQUENT_TOKENS = 32, 500_000
+# Rows, at most, in the list that keeps documents without candidates out of the last join.
+MEMBER_SLOTS = 1 << 19
 # Most members of a list of candidates that are compared with each other at once.
 LIST_MEMBERS = 256
 
@@ -270,7 +272,12 @@ def similar_documents(docs: DataFrame, size: int = 5, num: int = 80, den: int =
             edges += [(keys[low + a], keys[low + b]) for a, b in connect(sets, num, den)]
         return pa.table({c: pa.array([e[i] for e in edges], pa.int64()) for i, c in enumerate("ab")})
 
-    sets = docs.join(members, "doc_id").select("group", "content", "tiles", "text").mapInArrow(
+    # Most documents have no candidates.  Hashing doc_ids to MEMBER_SLOTS values gives a list of
+    # bounded size that keeps nearly all other texts out of the shuffle; the join then is exact.
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(MEMBER_SLOTS))
+    slots = members.select(slot.alias("slot")).distinct()
+    near = docs.withColumn("slot", slot).join(F.broadcast(slots), "slot", "left_semi")
+    sets = near.join(members, "doc_id").select("group", "content", "tiles", "text").mapInArrow(
         tokens_of, "group long, content long, tiles long, tokens binary")
     sets = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     task = F.when(F.col("tiles") == 1, F.pmod(F.xxhash64("group"), F.lit(tasks))).otherwise(
