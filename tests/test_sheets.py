@@ -101,7 +101,7 @@ def test_csv_folder_reads_like_csv_lines(spark, work_dir):
 
     got = sorted(map(str, map(tuple, csv_folder(spark, f"{folder}/*.csv", 9).collect())))
     want = sorted(map(str, map(tuple, sheets.grades(lines_of(spark, lines)).collect())))
-    assert got == want and len(got) == len(lines)
+    assert got == want and len(got) == len([x for x in lines if x])
 
 
 def test_export_refuses_a_folder_that_its_input_pattern_covers(spark, work_dir):
