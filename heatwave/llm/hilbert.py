@@ -76,8 +76,6 @@ def hilbert_shards(df: DataFrame, dimensions: Sequence[str], ties: Sequence[str]
         for code in range(1 << width))
     curved = df.withColumn("curve", F.split(F.lit(table), ",")[cell].cast("int"))
     placed = numbered(curved, ["curve", *ties], purpose="hilbert")
-    shard = F.floor(F.col("position") * shards / F.col("total_rows"))
-    first = F.ceil(F.col("_shard") * F.col("total_rows") / shards)
     return (placed.withColumn("_shard", F.expr(f"(position * {shards}) div total_rows"))
             .withColumn("slot", F.expr(f"position - (_shard * total_rows + {shards - 1}) div {shards}"))
             .withColumn("shard", F.col("_shard").cast("int")).drop("_shard", "position", "total_rows"))
