@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatwave.llm.work import linked_groups, written
@@ -31,8 +31,8 @@ STEP_TOKENS = 2_000_000
 FREQUENT_FROM, FREQUENT_TOKENS = 32, 500_000
 # Rows, at most, in the list that keeps documents without candidates out of the last join.
 MEMBER_SLOTS = 1 << 19
-# Most members of a list of candidates that are compared with each other at once.
-LIST_MEMBERS = 256
+# Longer lists of texts that share a signature skip the early comparison and go to verification whole.
+LIST_MEMBERS = 1024
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -188,9 +188,9 @@ def similar_documents(docs: DataFrame, size: int = 5, num: int = 80, den: int =
     frequent = spark.sparkContext.broadcast((tokens[by_token], by_token + 1))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known_tokens, known_ranks = frequent.value
+        (known_tokens, known_ranks), done = frequent.value, set()
         for batch in batches:
-            found, keys, done = [], [], set()
+            found, keys = [], []
             for text in batch.column(1):
                 tokens = shingles(text.as_py(), size)
                 key = content_key(tokens) if len(tokens) > 1 else None  # one token: only equal sets are similar
@@ -208,15 +208,17 @@ def similar_documents(docs: DataFrame, size: int = 5, num: int = 80, den: int =
                     [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.repeat(keys, [len(f) for f in found]))],
                     ["signature", "content"])
 
-    postings = docs.mapInArrow(index, "signature long, content long")
-    shared = (postings.groupBy("signature").agg(F.min("content").alias("first"), F.max("content").alias("last"),
-                                                F.count(F.lit(1)).alias("uses"))
-              .where("first <> last").select("signature", "first", "uses"))
-    lists = (postings.join(shared, "signature")
-             .withColumn("part", F.pmod("content", F.ceil(F.col("uses") / LIST_MEMBERS)))
-             .groupBy("signature", "part").agg(F.sort_array(F.collect_set("content")).alias("members"),
-                                               F.first("first").alias("first")))
-    lists = written(lists.select("members", "first").distinct(), "ngram-lists")
+    # One shuffle and one sort bring the texts that share a signature together, smallest content first.
+    in_order = Window.partitionBy("signature").orderBy("content")
+    postings = docs.mapInArrow(index, "signature long, content long").select(
+        "signature", "content", F.min("content").over(in_order).alias("first"), F.dense_rank().over(in_order).alias("place"))
+    lists = (postings.where("content <> first")
+             .groupBy("signature", F.floor((F.col("place") - 2) / LIST_MEMBERS).alias("part"))
+             .agg(F.min("first").alias("first"), F.sort_array(F.collect_set("content")).alias("others")))
+    # A full part may go on in another one.
+    lists = written(lists.select(F.concat(F.array("first"), "others").alias("members"),
+                                 ((F.col("part") > 0) | (F.size("others") == LIST_MEMBERS)).alias("long")).distinct(),
+                    "ngram-lists")
 
     def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -243,11 +245,11 @@ def similar_documents(docs: DataFrame, size: int = 5, num: int = 80, den: int =
 
     contents = digests.where("content is not null").groupBy("content").agg(
         F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("spread").alias("spread"))
-    gathered = (lists.where(F.size("members") > 1).select(F.xxhash64("members").alias("list"), F.explode("members").alias("content"))
-                .distinct().join(contents.select("content", "spread"), "content")
+    gathered = (lists.where("not long").select(F.xxhash64("members").alias("list"), F.explode("members").alias("content"))
+                .join(contents.select("content", "spread"), "content")
                 .groupBy("list").agg(F.collect_list(F.struct("content", "spread")).alias("members")))
-    # Parts of a long list hang together by their first members.
-    across = lists.select(F.col("members")[0].alias("a"), F.col("first").alias("b")).where("a <> b")
+    # Members of long lists can't all be compared here, so all stay candidates of each other.
+    across = lists.where("long").select(F.explode("members").alias("a"), F.col("members")[0].alias("b")).where("a <> b")
     candidates = linked_groups(
         gathered.select("members").mapInArrow(possible, "a long, b long").unionByName(across), "ngram-candidates")
 

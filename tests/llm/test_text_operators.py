@@ -13,7 +13,9 @@ from heatwave.llm.hilbert import curve_index, hilbert_shards
 from heatwave.llm.work import linked_groups
 
 
-def test_groups_equal_those_of_all_pairs(spark, docs):
+@pytest.mark.parametrize("list_members", [ngram_join.LIST_MEMBERS, 4])
+def test_groups_equal_those_of_all_pairs(spark, docs, monkeypatch, list_members):
+    monkeypatch.setattr(ngram_join, "LIST_MEMBERS", list_members)
     rng = random.Random(5)
     made_up = [" ".join(rng.choice("abcdefgh") * 2 for _ in range(rng.randint(1, 9))) for _ in range(150)]
     made_up += [" ".join(f"t{j if rng.random() > 0.03 else rng.randint(50, 99)}" for j in range(40)) for _ in range(60)]
