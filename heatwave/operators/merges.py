@@ -31,6 +31,8 @@ DEFAULT_BLOCK_ROWS = 1 << 20
 # partition, so the scan uses every core.
 BLOCKS_PER_PARTITION = 4
 MIN_BLOCK_ROWS = 1024
+# Parts of the ids whose density is compared to size the blocks.
+DENSITY_PARTS = 64
 
 HOT_LIMIT = 40
 WARM_LIMIT = 35
@@ -51,20 +53,26 @@ def newest_rank(ts: Column, line_id: Column, record_no: Column, temperature: Col
 
 
 def block_span(ids: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> int:
-    """Width of a line_id range holding about ``block_rows`` records.
+    """Width of the line_id ranges, so that none holds many more than ``block_rows`` lines.
+
+    The densest of ``DENSITY_PARTS`` equally full parts of the ids sets the
+    width, so far outliers and wide gaps make no block larger.
 
     ``ids`` needs only a ``line_id`` column (the raw feed is enough, so the
     sizing job reads one column and parses nothing).  Inputs too small to
     fill the shuffle partitions get smaller blocks, never fewer than
     ``MIN_BLOCK_ROWS`` records, so the scan uses every core.
     """
-    stats = ids.agg(F.min("line_id").alias("lo"), F.max("line_id").alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    shares = [i / DENSITY_PARTS for i in range(DENSITY_PARTS + 1)]
+    stats = ids.agg(F.percentile_approx("line_id", shares).alias("cuts"), F.count(F.lit(1)).alias("n")).first()
     if stats is None or not stats["n"]:
         return 1
     partitions = int(ids.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     spread = math.ceil(stats["n"] / (partitions * BLOCKS_PER_PARTITION))
     rows = min(block_rows, max(MIN_BLOCK_ROWS, spread))
-    return max(1, math.ceil((stats["hi"] - stats["lo"] + 1) * rows / stats["n"]))
+    narrowest = min(high - low for low, high in zip(stats["cuts"], stats["cuts"][1:]))
+    # Line ids are whole numbers, so a range as wide as ``rows`` never holds more lines.
+    return max(rows, math.ceil(narrowest * DENSITY_PARTS * rows / stats["n"]))
 
 
 def prior_newest(

@@ -32,36 +32,29 @@ def resent_values(feed: DataFrame) -> DataFrame:
     )
 
 
-def sender_quality(feed: DataFrame) -> DataFrame:
-    """Per sender: lines, records, valid records and invalid records by reason.
+# Deliveries among the rows of ``explode_records(..., keep_empty=True)``.
+IS_DELIVERY = "record_no is null or record_no = 1"
 
-    Deliveries are deduplicated once; lines are counted from them and
-    records from their exploded, typed records.  Both sides aggregate
-    partially per task and meet in a join of one row per sender.
-    """
+
+def sender_quality(feed: DataFrame) -> DataFrame:
+    """Per sender: lines, records, valid records and invalid records by reason, in one pass."""
     unique = readings.deliveries(feed, ("line_id", "sender_id", "value"))
-    lines = unique.groupBy("sender_id").agg(F.count(F.lit(1)).alias("lines"))
-    recs = readings.with_reason(readings.explode_records(unique, keep=("sender_id",)))
-    per_sender = recs.groupBy("sender_id").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(F.col("reason").isNull()).alias("valid"),
-        *[F.count_if(F.col("reason") == r).alias(r) for r in wire.INVALID_REASONS],
-    )
-    counts = ["records", "valid", *wire.INVALID_REASONS]
-    return lines.join(per_sender, "sender_id", "left").select(
-        "sender_id", "lines", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts]
+    recs = readings.with_reason(readings.explode_records(unique, keep=("sender_id",), keep_empty=True))
+    exists = F.col("record_no").isNotNull()
+    return recs.groupBy("sender_id").agg(
+        F.count_if(F.expr(IS_DELIVERY)).alias("lines"),
+        F.count("record_no").alias("records"),
+        F.count_if(exists & F.col("reason").isNull()).alias("valid"),
+        *[F.count_if(exists & (F.col("reason") == r)).alias(r) for r in wire.INVALID_REASONS],
     )
 
 
 def arrival_rate(feed: DataFrame) -> DataFrame:
-    """Delivered lines and records per second of arrival time."""
-    second = F.date_trunc("second", "received_at").alias("second")
+    """Delivered lines and records per second of arrival time, in one pass."""
     unique = readings.deliveries(feed, ("line_id", "received_at", "value"))
-    lines = unique.groupBy(second).agg(F.count(F.lit(1)).alias("lines"))
-    recs = readings.explode_records(unique, keep=("received_at",))
-    per_second = recs.groupBy(second).agg(F.count(F.lit(1)).alias("records"))
-    return lines.join(per_second, "second", "left").select(
-        "second", "lines", F.coalesce(F.col("records"), F.lit(0)).cast("long").alias("records")
+    recs = readings.explode_records(unique, keep=("received_at",), keep_empty=True)
+    return recs.groupBy(F.date_trunc("second", "received_at").alias("second")).agg(
+        F.count_if(F.expr(IS_DELIVERY)).alias("lines"), F.count("record_no").alias("records")
     )
 
 

@@ -23,9 +23,12 @@ def deliveries(feed: DataFrame, columns: tuple[str, ...] = ("line_id", "value"))
     return feed.select(*columns).repartition("line_id").distinct()
 
 
-def explode_records(feed: DataFrame, keep: tuple[str, ...] = ("sender_id", "received_at")) -> DataFrame:
+def explode_records(feed: DataFrame, keep: tuple[str, ...] = ("sender_id", "received_at"),
+                    keep_empty: bool = False) -> DataFrame:
     """One row per record of every delivered value, typed permissively.
 
+    With ``keep_empty`` a delivery without records gives one row with a null ``record_no``.
+
     Output: line_id, record_no (1-based), record (text), ts, city, temperature,
     plus the ``keep`` columns of the delivery.
 
@@ -34,7 +37,8 @@ def explode_records(feed: DataFrame, keep: tuple[str, ...] = ("sender_id", "rece
     field is parsed once per record while the whole chain stays in one
     code-generated stage.
     """
-    exploded = feed.select("line_id", *keep, F.posexplode(wire.split_records(F.col("value"))).alias("pos", "record"))
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    exploded = feed.select("line_id", *keep, explode(wire.split_records(F.col("value"))).alias("pos", "record"))
     fielded = exploded.select("line_id", "pos", *keep, "record", F.split(F.col("record"), ",", -1).alias("f"))
     typed = fielded.select(
         "line_id", "pos", *keep, F.inline(F.array(wire.typed_record(F.col("record"), F.col("f"))))

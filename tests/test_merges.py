@@ -145,3 +145,16 @@ def test_upsert_null_stored_date_blocks(spark):
     stored = keyed_df(spark, {"A": (None, 10), "B": (5, 20)})
     rows = readings_df(spark, [(1, 1, "A", 50, 1), (2, 1, "B", 5, 2), (3, 1, "C", 1, 3)])
     assert as_table(merges.upsert(stored, rows)) == {"A": (None, 10), "B": (5, 20), "C": (1, 3)}
+
+
+def test_scan_blocks_stay_small_with_outliers_and_gaps(spark):
+    n = 20_000
+    plain = spark.range(n).selectExpr("id as line_id")
+    outlier = plain.union(spark.range(10**12, 10**12 + 1))
+    gaps = spark.range(n).selectExpr("id + (id div 5000) * 10000000000 as line_id")
+    spaced = spark.range(n).selectExpr("id * 1000 as line_id")
+    for ids in (plain, outlier, gaps, spaced):
+        span = merges.block_span(ids, 2048)
+        blocks = [r["count"] for r in ids.groupBy((ids.line_id / span).cast("long")).count().collect()]
+        assert max(blocks) <= 2 * 2048
+        assert len(blocks) <= n / 1024 + 10
