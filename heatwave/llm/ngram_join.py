@@ -65,7 +65,9 @@ def content_key(tokens: np.ndarray) -> int:
 def spread(tokens: np.ndarray) -> np.ndarray:
     """How many tokens fall in each bin; about 16 tokens a bin."""
     bins = 1 << max(4, int(len(tokens) // 16).bit_length())
-    return np.bincount((tokens & np.uint64(bins - 1)).astype(np.int64), minlength=bins).astype("<u2")
+    while (counts := np.bincount((tokens & np.uint64(bins - 1)).astype(np.int64), minlength=bins)).max() > 255:
+        bins *= 2
+    return counts.astype(np.uint8)
 
 
 def folded(counts: np.ndarray, bins: int) -> np.ndarray:
@@ -224,14 +226,14 @@ def similar_documents(docs: DataFrame, size: int = 5, num: int = 80, den: int =
         for batch in batches:
             edges = []
             for members in batch.column(0).to_pylist():
-                counts = [np.frombuffer(m["spread"], "<u2").astype(np.int64) for m in members]
+                counts = [np.frombuffer(m["spread"], np.uint8).astype(np.int64) for m in members]
                 sizes, left, reached = np.array([c.sum() for c in counts]), np.arange(len(members)), []
                 while len(left):
                     if not reached:
                         reached, left = [int(left[0])], left[1:]
                         continue
                     at = reached.pop()
-                    # Sets of very different size are never similar; the rest differ by one halving of the bins at most.
+                    # Sets of very different size are never similar; the rest have nearly the same number of bins.
                     hit = linked(sizes[left], np.minimum(sizes[left], sizes[at]), sizes[at], num, den)
                     if hit.any():
                         near = [counts[i] for i in left[hit]]
@@ -260,17 +262,11 @@ def similar_documents(docs: DataFrame, size: int = 5, num: int = 80, den: int =
     tasks = max(1, (members.agg(F.sum("n")).first()[0] or 0) * 2 // STEP_TOKENS)
     tile = F.pmod(F.xxhash64("content"), "tiles")
 
-    def tokens_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [shingles(t.as_py(), size).tobytes() for t in batch.column(3)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(found, pa.binary())],
-                                             ["group", "content", "tiles", "tokens"])
-
     def verify(table: pa.Table) -> pa.Table:
         table, edges = table.sort_by("group"), []
-        groups, keys, tokens = table["group"].to_numpy(), table["content"].to_numpy(), table["tokens"]
+        groups, keys, texts = table["group"].to_numpy(), table["content"].to_numpy(), table["text"]
         for low, high in zip(cuts := [0, *(np.flatnonzero(np.diff(groups)) + 1), len(groups)], cuts[1:]):
-            sets = [np.frombuffer(tokens[i].as_buffer(), np.uint64) for i in range(low, high)]
+            sets = [shingles(texts[i].as_py(), size) for i in range(low, high)]
             edges += [(keys[low + a], keys[low + b]) for a, b in connect(sets, num, den)]
         return pa.table({c: pa.array([e[i] for e in edges], pa.int64()) for i, c in enumerate("ab")})
 
@@ -279,12 +275,11 @@ def similar_documents(docs: DataFrame, size: int = 5, num: int = 80, den: int =
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(MEMBER_SLOTS))
     slots = members.select(slot.alias("slot")).distinct()
     near = docs.withColumn("slot", slot).join(F.broadcast(slots), "slot", "left_semi")
-    sets = near.join(members, "doc_id").select("group", "content", "tiles", "text").mapInArrow(
-        tokens_of, "group long, content long, tiles long, tokens binary")
-    sets = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    # Texts travel, not their tokens, which take more room.
+    sets = near.join(members, "doc_id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     task = F.when(F.col("tiles") == 1, F.pmod(F.xxhash64("group"), F.lit(tasks))).otherwise(
         F.xxhash64("group", F.least(tile, "other"), F.greatest(tile, "other")))
-    edges = sets.select(task.alias("task"), "group", "content", "tokens").groupBy("task").applyInArrow(verify, "a long, b long")
+    edges = sets.select(task.alias("task"), "group", "content", "text").groupBy("task").applyInArrow(verify, "a long, b long")
     groups = linked_groups(edges, "ngram-groups")
 
     found = contents.select("content", "doc_id").join(groups.withColumnRenamed("node", "content"), "content", "left")
