@@ -93,12 +93,15 @@ def linked_groups(edges: DataFrame, purpose: str = "groups") -> DataFrame:
 
     links = written(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                     .distinct(), purpose)
-    def state(links: DataFrame) -> tuple:
-        return tuple(links.agg(F.count(F.lit(1)), F.count_distinct("a"), F.sum(F.col("a").cast("decimal(38,0)")),
-                               F.sum(F.col("b").cast("decimal(38,0)"))).first())
 
-    seen = state(links)
-    while True:
+    def hanging(links: DataFrame) -> bool:
+        """Whether some node hangs below two others, or below one that hangs itself."""
+        sides = links.select(F.col("a").alias("node"), F.lit(1).alias("below"), F.lit(0).alias("above")).unionByName(
+            links.select(F.col("b").alias("node"), F.lit(0).alias("below"), F.lit(1).alias("above")))
+        return not sides.groupBy("node").agg(F.sum("below").alias("below"), F.max("above").alias("above")).where(
+            "below + above > 1 and below > 0").isEmpty()
+
+    while hanging(links):
         both = links.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
             links.select(F.col("b").alias("u"), F.col("a").alias("v")))
         large = smallest(both).where("v > u").select(F.col("v").alias("a"), F.col("m").alias("b")).distinct()
@@ -106,11 +109,7 @@ def linked_groups(edges: DataFrame, purpose: str = "groups") -> DataFrame:
         links = written(
             small.select(F.col("v").alias("a"), F.col("m").alias("b")).unionByName(
                 small.select(F.col("u").alias("a"), F.col("m").alias("b"))).where("a <> b").distinct(), purpose)
-        now = state(links)
-        # Stars: every node hangs below one other, and a further round changed nothing.
-        if now == seen and now[0] == now[1]:
-            break
-        seen = now
+    # Stars.  Links always lead from a larger node to a smaller one, so each centre is the smallest of its group.
     stars = links.select(F.col("a").alias("node"), F.col("b").alias("group"))
     return stars.unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("group")).distinct())
 
