@@ -63,6 +63,23 @@ def typed_record(record: Column, fields: Column) -> Column:
     )
 
 
+def quoted_fields(record: Column) -> Column:
+    """Fields of a record read with quotes honoured.
+
+    A field wholly wrapped in double quotes may hold commas and loses its quotes,
+    and a doubled quote inside it stands for one.  Any other quote is ordinary text.
+    """
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'), F.lit(1))
+    return F.transform(fields, lambda f: F.when(
+        f.rlike(r'^"(?:[^"]++|"")*+"\z'), F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))
+
+
+def decimal_number(field: Column) -> Column:
+    """An optionally signed decimal number between spaces as a double, else null."""
+    text = F.trim(field)
+    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"), text.try_cast("double"))
+
+
 def invalid_reason(ts: Column, city: Column, temperature: Column) -> Column:
     """The first failing strict check, or null for a valid record."""
     return (

@@ -81,3 +81,11 @@ def parsed_wire_records(feed: DataFrame) -> DataFrame:
 def validation_report(feed: DataFrame) -> DataFrame:
     """Invalid records with their text and the first failing check."""
     return invalid_records(records(feed, keep=())).select("line_id", "record_no", "record", "reason")
+
+
+def recovered_records(feed: DataFrame) -> DataFrame:
+    """Rejected records that can be read after all: the city was quoted or the temperature has decimals."""
+    bad = invalid_records(records(feed, keep=())).select("line_id", "record_no", wire.quoted_fields(F.col("record")).alias("f"))
+    read = bad.select("line_id", "record_no", wire.wire_timestamp(F.get("f", F.lit(0))).alias("ts"),
+                      F.get("f", F.lit(1)).alias("city"), wire.decimal_number(F.get("f", F.lit(2))).alias("temperature"))
+    return valid_records(read)

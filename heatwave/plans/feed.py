@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatwave.functions import wire
-from heatwave.operators import aggregates, merges, quality, readings, sketches
+from heatwave.operators import aggregates, calibration, merges, quality, readings, sketches
 from heatwave.session import use_utc
 from heatwave.sources.tables import read_table
 
@@ -90,6 +90,21 @@ def twelve_hour_corrections(spark: SparkSession, root: str) -> DataFrame:
     return quality.twelve_hour_corrections(valid_deliveries(spark, root))
 
 
+def quarantine_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """Readings won back from rejected records: quoted cities and temperatures with decimals."""
+    return readings.recovered_records(feed(spark, root))
+
+
+def sender_temperature_bias(spark: SparkSession, root: str) -> DataFrame:
+    """Per sender, how much warmer or colder it reads than others in the same city and hour."""
+    return calibration.sender_bias(valid_deliveries(spark, root))
+
+
+def city_temperature_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Readings more than three standard deviations off their city's mean in that hour."""
+    return calibration.temperature_outliers(valid_deliveries(spark, root))
+
+
 # --- summaries --------------------------------------------------------------
 
 def city_temperature_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -34,6 +34,11 @@ def new_words_per_file(spark: SparkSession, root: str) -> DataFrame:
     return text.new_words_per_file(lines(spark, root))
 
 
+def file_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """The ten words that best characterise each text file."""
+    return text.file_keywords(lines(spark, root))
+
+
 def approx_distinct_words(spark: SparkSession, root: str) -> DataFrame:
     """HyperLogLog++ estimate of the number of distinct tokens."""
     return sketches.approx_distinct(text.words(lines(spark, root)), "word", "distinct_words")

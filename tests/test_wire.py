@@ -99,3 +99,14 @@ def test_a_unicode_line_separator_is_no_line_break(spark):
     # A made-up value: a record, a line break, then a record that is one U+2028.
     row = spark.createDataFrame([("a\n\u2028",)], "value string").select(split_records(F.col("value")).alias("r")).first()
     assert row.r == ["a", "\u2028"]
+
+
+def test_rejected_records_are_read_again_with_quotes(spark):
+    # Records made up for the test.
+    start = "2024-01-01 10:00:10,"
+    values = [start + '"Kelby, North",36.5', start + '"a""b", -.5 ,x', start + "Oslo,7.", start + "Oslo,45", start + '"",1.5',
+              start + '"a"b",1.5', start + "Oslo,.", "bad,Oslo,1.5", start + '"open,1.5', start + "Oslo,1.5.2", "", start + 'Oslo,"3.5"']
+    found = {r.line_id: (r.record_no, as_utc(r.ts), r.city, r.temperature) for r in
+             readings.recovered_records(feed_of(spark, values)).collect()}
+    assert found == {1: (1, T, "Kelby, North", 36.5), 2: (1, T, 'a"b', -0.5), 3: (1, T, "Oslo", 7.0), 6: (1, T, '"a"b"', 1.5),
+                     9: (1, T, '"open', 1.5), 12: (1, T, "Oslo", 3.5)}
