@@ -16,9 +16,14 @@ def feed(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "feed_lines")
 
 
-def valid_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    """Valid records, each delivery once (a text resent under a new line_id counts again)."""
-    return readings.valid_records(readings.records(feed(spark, root)))
+def valid_deliveries(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """``columns`` of valid records, each delivery once (a text resent under a new line_id counts again).
+
+    Records are parsed and checked where they are read, so only the typed
+    columns a query needs are shuffled, never the delivered text.
+    """
+    parsed = readings.valid_records(readings.explode_records(feed(spark, root)))
+    return readings.deliveries(parsed, ("line_id", "record_no", *columns))
 
 
 def valid_arrivals(spark: SparkSession, root: str) -> DataFrame:
@@ -72,22 +77,22 @@ def resent_values(spark: SparkSession, root: str) -> DataFrame:
 
 def city_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
     """Raw city names differing only in case, surrounding spaces or Unicode form."""
-    return quality.spelling_variants(valid_deliveries(spark, root))
+    return quality.spelling_variants(valid_deliveries(spark, root, "city"))
 
 
 def city_key_summary(spark: SparkSession, root: str) -> DataFrame:
     """Temperature summary per city with spelling variants (case, spaces, Unicode form) merged."""
-    return quality.city_key_summary(valid_deliveries(spark, root))
+    return quality.city_key_summary(valid_deliveries(spark, root, "city", "temperature"))
 
 
 def twelve_hour_clock_senders(spark: SparkSession, root: str) -> DataFrame:
     """Senders whose readings sit 12 hours off arrival: clocks printing 12-hour time without AM/PM."""
-    return quality.twelve_hour_clock_senders(valid_deliveries(spark, root))
+    return quality.twelve_hour_clock_senders(valid_deliveries(spark, root, "sender_id", "received_at", "ts"))
 
 
 def twelve_hour_corrections(spark: SparkSession, root: str) -> DataFrame:
     """Readings of 12-hour-clock senders with their event time moved next to arrival."""
-    return quality.twelve_hour_corrections(valid_deliveries(spark, root))
+    return quality.twelve_hour_corrections(valid_deliveries(spark, root, "sender_id", "received_at", "ts", "city", "temperature"))
 
 
 def quarantine_recovery(spark: SparkSession, root: str) -> DataFrame:
@@ -97,47 +102,47 @@ def quarantine_recovery(spark: SparkSession, root: str) -> DataFrame:
 
 def sender_temperature_bias(spark: SparkSession, root: str) -> DataFrame:
     """Per sender, how much warmer or colder it reads than others in the same city and hour."""
-    return calibration.sender_bias(valid_deliveries(spark, root))
+    return calibration.sender_bias(valid_deliveries(spark, root, "sender_id", "ts", "city", "temperature"))
 
 
 def city_temperature_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Readings more than three standard deviations off their city's mean in that hour."""
-    return calibration.temperature_outliers(valid_deliveries(spark, root))
+    return calibration.temperature_outliers(valid_deliveries(spark, root, "sender_id", "ts", "city", "temperature"))
 
 
 # --- summaries --------------------------------------------------------------
 
 def city_temperature_summary(spark: SparkSession, root: str) -> DataFrame:
-    return aggregates.city_summary(valid_deliveries(spark, root))
+    return aggregates.city_summary(valid_deliveries(spark, root, "city", "temperature"))
 
 
 def city_hourly_temperature(spark: SparkSession, root: str) -> DataFrame:
-    return aggregates.city_hourly(valid_deliveries(spark, root))
+    return aggregates.city_hourly(valid_deliveries(spark, root, "ts", "city", "temperature"))
 
 
 def city_hot_share(spark: SparkSession, root: str) -> DataFrame:
-    return aggregates.city_hot_share(valid_deliveries(spark, root))
+    return aggregates.city_hot_share(valid_deliveries(spark, root, "city", "temperature"))
 
 
 def city_daily_extremes(spark: SparkSession, root: str) -> DataFrame:
-    return aggregates.city_daily_extremes(valid_deliveries(spark, root))
+    return aggregates.city_daily_extremes(valid_deliveries(spark, root, "ts", "city", "temperature"))
 
 
 def arrival_lag_by_sender(spark: SparkSession, root: str) -> DataFrame:
-    return aggregates.arrival_lag_by_sender(valid_deliveries(spark, root))
+    return aggregates.arrival_lag_by_sender(valid_deliveries(spark, root, "sender_id", "received_at", "ts"))
 
 
 def approx_city_temperature_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Per city: exact count, approximate median and 90th percentile temperature."""
     return sketches.quantiles_by(
-        valid_deliveries(spark, root), "city", F.col("temperature"), {"p50": 0.5, "p90": 0.9}, cast="int"
+        valid_deliveries(spark, root, "city", "temperature"), "city", F.col("temperature"), {"p50": 0.5, "p90": 0.9}, cast="int"
     )
 
 
 def approx_sender_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Per sender: exact count, approximate median and 99th percentile arrival lag."""
     return sketches.quantiles_by(
-        valid_deliveries(spark, root),
+        valid_deliveries(spark, root, "sender_id", "received_at", "ts"),
         "sender_id",
         aggregates.lag_seconds(),
         {"p50_lag_s": 0.5, "p99_lag_s": 0.99},
@@ -147,14 +152,14 @@ def approx_sender_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_city_heavy_hitters(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
     """Cities holding at least ``share`` of valid readings: the hot keys to salt or split."""
-    return sketches.heavy_hitters(valid_deliveries(spark, root), "city", share)
+    return sketches.heavy_hitters(valid_deliveries(spark, root, "city"), "city", share)
 
 
 def feed_window_city_counts(spark: SparkSession, root: str) -> DataFrame:
     """Sliding one-minute windows every 30 s over event time, counted per city."""
     from heatwave.operators.windows import sliding_count
 
-    return sliding_count(valid_deliveries(spark, root), extra_keys=["city"])
+    return sliding_count(valid_deliveries(spark, root, "ts", "city"), extra_keys=["city"])
 
 
 # --- newer-wins merges ------------------------------------------------------

@@ -62,3 +62,11 @@ def test_hot_scan_filter_reaches_the_storage_scan(spark, data_dir):
     df = streams.db_append_hot_scan(spark, os.path.join(data_dir, "sf0.001"))
     plan = plan_text(df)
     assert "PushedFilters: [IsNotNull(temperature), GreaterThan(temperature,40)]" in plan
+
+
+def test_summaries_shuffle_no_delivered_text(spark, data_dir):
+    plan = feed.city_temperature_summary(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "hashpartitioning(line_id" in line]
+    assert len(exchanges) == 1 and plan.count("FileScan") == 1
+    below = plan[plan.index(exchanges[0]):].splitlines()[1]
+    assert "Project [line_id" in below and "value" not in below and "received_at" not in below

@@ -22,7 +22,7 @@ def within_rank(values, got, p, slack_share=0.01):
 def test_city_quantiles(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     temps = defaultdict(list)
-    for r in feed.valid_deliveries(spark, root).select("city", "temperature").collect():
+    for r in feed.valid_deliveries(spark, root, "city", "temperature").collect():
         temps[r.city].append(r.temperature)
     rows = feed.approx_city_temperature_quantiles(spark, root).collect()
     assert {r.city for r in rows} == set(temps)
@@ -35,7 +35,7 @@ def test_city_quantiles(spark, data_dir):
 def test_sender_lag_quantiles(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     lags = defaultdict(list)
-    for r in feed.valid_deliveries(spark, root).select("sender_id", "received_at", "ts").collect():
+    for r in feed.valid_deliveries(spark, root, "sender_id", "received_at", "ts").collect():
         lags[r.sender_id].append((r.received_at - r.ts).total_seconds())
     for r in feed.approx_sender_lag_quantiles(spark, root).collect():
         assert r.n == len(lags[r.sender_id])
