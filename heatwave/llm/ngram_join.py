@@ -7,7 +7,8 @@ unrelated documents together, so they are indexed as pairs: each class of
 frequent tokens then covers one token less than it has in the prefix, and
 the prefix is extended by as many.  Pairs of documents are never listed.
 Candidates are held together by a few links, ruled out early by how their tokens
-spread over bins, and verified group by group on their whole sets.
+spread over bins, and verified group by group on their whole sets: every two
+sets of a group are compared, and links are counted where they are found.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27
                np.uint64)
 # Tokens that a task gathers before it counts them, and that one verification task compares at a time.
 STEP_TOKENS = 2_000_000
+# Texts in a tile, at most on average, and overlaps that are held at a time.
+STEP_TEXTS, STEP_OVERLAPS = 1 << 14, 1 << 21
 # A token in at least so many documents is frequent.  At most FREQUENT_TOKENS, the most
 # frequent ones, are sent to the executors.  Neither changes the result: any choice
 # of frequent tokens finds every link.
@@ -108,34 +111,60 @@ def linked(sizes: np.ndarray, others: np.ndarray, size: int, num: int, den: int)
     return den * others >= num * (sizes + size - others)
 
 
-def connect(sets: list[np.ndarray], num: int, den: int) -> list[tuple[int, int]]:
-    """Links that connect the same sets as all links do.
+def overlaps(sets: list[np.ndarray], split: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Blocks of the numbers of tokens that sets share, as (first row, first column, block).
 
-    Goes from set to set; a set that was reached needs no further comparison,
-    so close groups cost little more than one pass.
+    With ``split``, rows are the sets before it and columns the others.  With 0, the
+    blocks cover every two sets, and columns begin at the first row.
     """
-    sizes = np.array([len(s) for s in sets])
-    tokens, ids = np.unique(np.concatenate(sets), return_inverse=True)
-    ids = np.split(ids, np.cumsum(sizes)[:-1])
-    marked, left, edges, reached = np.zeros(len(tokens), bool), np.arange(len(sets)), [], []
-    flat = None
-    while len(left):
-        if not reached:
-            reached, left, flat = [int(left[0])], left[1:], None
-            continue
-        at = reached.pop()
-        if flat is None:
-            flat = np.concatenate([ids[i] for i in left])
-            starts = np.concatenate([[0], np.cumsum(sizes[left])[:-1]])
-        marked[ids[at]] = True
-        shared = np.add.reduceat(marked[flat], starts, dtype=np.int64)
-        marked[ids[at]] = False
-        hit = linked(sizes[left], shared, sizes[at], num, den)
-        if hit.any():
-            edges += [(at, int(i)) for i in left[hit]]
-            reached += left[hit].tolist()
-            left, flat = left[~hit], None
-    return edges
+    count, sizes = len(sets), np.array([len(s) for s in sets])
+    _, ids, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owners = np.repeat(np.arange(count), sizes)
+    # Tokens of many sets are multiplied as a matrix, those of few are looked up; a token of one set is never shared.
+    many = seen >= max(2, count / 8)
+    matrix = np.zeros((count, int(many.sum())), np.float32 if sizes.max() < 1 << 24 else np.float64)
+    matrix[owners[many[ids]], (np.cumsum(many) - 1)[ids[many[ids]]]] = 1
+    few = ~many[ids] & (seen[ids] > 1)
+    ids, owners = ids[few], owners[few]
+    rows = np.searchsorted(owners, np.arange(count + 1))
+    holders = owners[np.argsort(ids, kind="stable")]
+    lengths = np.bincount(ids, minlength=len(seen))
+    starts = np.cumsum(lengths) - lengths
+    end, step = split or count, max(1, STEP_OVERLAPS // count)
+    for low in range(0, end, step):
+        high, first = min(low + step, end), split or low
+        block = matrix[low:high] @ matrix[first:].T
+        for row in range(low, high):
+            if len(own := ids[rows[row]:rows[row + 1]]):
+                ends = np.cumsum(lengths[own])
+                at = np.arange(ends[-1]) + np.repeat(starts[own] - ends + lengths[own], lengths[own])
+                block[row - low] += np.bincount(holders[at], minlength=count)[first:]
+        yield low, first, block.astype(np.int64)
+
+
+def compare(sets: list[np.ndarray], copies: np.ndarray, split: int, num: int, den: int) -> tuple[np.ndarray, list[tuple[int, int]]]:
+    """Compare every two sets, or with ``split`` each set before it with each later one.
+
+    Returns for each set how many documents it is linked with, where ``copies`` says how
+    many have each set, and a few of the links that connect the same sets as all do.
+    """
+    sizes, links = np.array([len(s) for s in sets]), np.zeros(len(sets), np.int64)
+    part, edges = np.arange(len(sets)), []
+    for low, first, shared in overlaps(sets, split):
+        high = low + len(shared)
+        hits = linked(sizes[first:], shared, sizes[low:high, None], num, den)
+        if not split:
+            hits = np.triu(hits, 1)
+        links[low:high] += hits @ copies[first:]
+        links[first:] += copies[low:high] @ hits
+        for row in np.flatnonzero(hits.any(axis=1)):
+            near = first + np.flatnonzero(hits[row])
+            near = near[part[near] != part[low + row]]
+            if len(near):
+                parts, at = np.unique(part[near], return_index=True)
+                edges += [(low + int(row), int(i)) for i in near[at]]
+                part[np.isin(part, parts)] = part[low + row]
+    return links, edges
 
 
 def similar_documents(docs: DataFrame, size: int = 5, num: int = 80, den: int = 100) -> DataFrame:
@@ -143,8 +172,8 @@ def similar_documents(docs: DataFrame, size: int = 5, num: int = 80, den: int =
 
     ``docs`` needs ``doc_id`` and ``text``.  A document's set holds its distinct
     runs of ``size`` words, with A-Z in lower case.  Returns one row per input row:
-    ``doc_id``, ``n_shingles`` and ``component_id``, the smallest doc_id that links
-    reach.  Null, empty and blank texts have an empty set and are linked with
+    ``doc_id``, ``n_shingles``, ``component_id``, the smallest doc_id that links
+    reach, and ``n_links``, the number of other rows that it is linked with.  Null, empty and blank texts have an empty set and are linked with
     nothing.  Rows without a doc_id are left out.  Sets are compared
     by 64-bit hashes of their runs.
     """
@@ -246,7 +275,8 @@ def similar_documents(docs: DataFrame, size: int = 5, num: int = 80, den: int =
             yield pa.RecordBatch.from_arrays([pa.array([e[i] for e in edges], pa.int64()) for i in (0, 1)], ["a", "b"])
 
     contents = digests.where("content is not null").groupBy("content").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("spread").alias("spread"))
+        F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("spread").alias("spread"),
+        F.count(F.lit(1)).alias("copies"))
     gathered = (lists.where("not long").select(F.xxhash64("members").alias("list"), F.explode("members").alias("content"))
                 .join(contents.select("content", "spread"), "content")
                 .groupBy("list").agg(F.collect_list(F.struct("content", "spread")).alias("members")))
@@ -257,18 +287,33 @@ def similar_documents(docs: DataFrame, size: int = 5, num: int = 80, den: int =
 
     # Groups too large for one task are cut into tiles, and every two tiles meet in a task.
     members = candidates.withColumnRenamed("node", "content").join(contents.drop("spread"), "content")
-    totals = members.groupBy("group").agg(F.ceil(F.sum("n") / STEP_TOKENS).alias("tiles"))
+    totals = members.groupBy("group").agg(
+        F.ceil(F.greatest(F.sum("n") / STEP_TOKENS, F.count(F.lit(1)) / STEP_TEXTS)).alias("tiles"))
     members = written(members.join(totals, "group"), "ngram-members")
     tasks = max(1, (members.agg(F.sum("n")).first()[0] or 0) * 2 // STEP_TOKENS)
     tile = F.pmod(F.xxhash64("content"), "tiles")
 
     def verify(table: pa.Table) -> pa.Table:
-        table, edges = table.sort_by("group"), []
-        groups, keys, texts = table["group"].to_numpy(), table["content"].to_numpy(), table["text"]
-        for low, high in zip(cuts := [0, *(np.flatnonzero(np.diff(groups)) + 1), len(groups)], cuts[1:]):
-            sets = [shingles(texts[i].as_py(), size) for i in range(low, high)]
-            edges += [(keys[low + a], keys[low + b]) for a, b in connect(sets, num, den)]
-        return pa.table({c: pa.array([e[i] for e in edges], pa.int64()) for i, c in enumerate("ab")})
+        table, found = table.sort_by([(c, "ascending") for c in ("group", "low", "high", "tile", "content")]), []
+        groups, lows, highs, tiles, keys, copies = (
+            table[c].to_numpy() for c in ("group", "low", "high", "tile", "content", "copies"))
+        texts = table["text"]
+        changes = (np.diff(groups) != 0) | (np.diff(lows) != 0) | (np.diff(highs) != 0)
+        for start, end in zip(cuts := [0, *(np.flatnonzero(changes) + 1), len(groups)], cuts[1:]):
+            # Rows may share a doc_id: of those, one with the text that is meant counts.
+            sets, known = {}, set()
+            for i in range(start, end):
+                if keys[i] not in known and content_key(tokens := shingles(texts[i].as_py(), size)) == keys[i]:
+                    known.add(keys[i])
+                    sets[i] = tokens
+            at = np.array(list(sets), np.int64)
+            split = 0 if lows[start] == highs[start] else int((tiles[at] == lows[start]).sum())
+            if len(at) < 2 or lows[start] != highs[start] and split in (0, len(at)):
+                continue
+            links, edges = compare(list(sets.values()), copies[at], split, num, den)
+            found += [(keys[i], None, n) for i, n in zip(at, links) if n]
+            found += [(keys[at[a]], keys[at[b]], None) for a, b in edges]
+        return pa.table({c: pa.array([f[i] for f in found], pa.int64()) for i, c in enumerate(("a", "b", "links"))})
 
     # Most documents have no candidates.  Hashing doc_ids to MEMBER_SLOTS values gives a list of
     # bounded size that keeps nearly all other texts out of the shuffle; the join then is exact.
@@ -277,15 +322,19 @@ def similar_documents(docs: DataFrame, size: int = 5, num: int = 80, den: int =
     near = docs.withColumn("slot", slot).join(F.broadcast(slots), "slot", "left_semi")
     # Texts travel, not their tokens, which take more room.
     sets = near.join(members, "doc_id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    task = F.when(F.col("tiles") == 1, F.pmod(F.xxhash64("group"), F.lit(tasks))).otherwise(
-        F.xxhash64("group", F.least(tile, "other"), F.greatest(tile, "other")))
-    edges = sets.select(task.alias("task"), "group", "content", "text").groupBy("task").applyInArrow(verify, "a long, b long")
-    groups = linked_groups(edges, "ngram-groups")
-
-    found = contents.select("content", "doc_id").join(groups.withColumnRenamed("node", "content"), "content", "left")
+    sets = sets.withColumns({"tile": tile, "low": F.least(tile, "other"), "high": F.greatest(tile, "other")})
+    task = F.when(F.col("tiles") == 1, F.pmod(F.xxhash64("group"), F.lit(tasks))).otherwise(F.xxhash64("group", "low", "high"))
+    links = written(sets.select(task.alias("task"), "group", "low", "high", "tile", "content", "copies", "text")
+                    .groupBy("task").applyInArrow(verify, "a long, b long, links long"), "ngram-links")
+    groups = linked_groups(links.where("b is not null").select("a", "b"), "ngram-groups")
+    linked_with = links.where("b is null").groupBy(F.col("a").alias("content")).agg(F.sum("links").alias("links"))
+
+    found = contents.select("content", "doc_id", "copies").join(groups.withColumnRenamed("node", "content"), "content", "left")
     found = found.withColumn("group", F.coalesce("group", "content"))
     least = found.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    found = found.join(least, "group").select("content", "component_id")
+    found = found.join(least, "group").join(linked_with, "content", "left").select(
+        "content", "component_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
     rows = digests.where("doc_id is not null").select("doc_id", F.col("n").alias("n_shingles"), "content")
     return rows.join(found, "content", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"))

@@ -35,6 +35,22 @@ def test_groups_equal_those_of_all_pairs(spark, docs, monkeypatch, list_members)
         assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == {(k, len(s), group[k]) for k, s in sets.items()}
 
 
+@pytest.mark.parametrize("tile_texts", [ngram_join.STEP_TEXTS, 7])
+def test_links_equal_those_of_all_pairs(spark, monkeypatch, tile_texts):
+    monkeypatch.setattr(ngram_join, "STEP_TEXTS", tile_texts)
+    monkeypatch.setattr(ngram_join, "STEP_OVERLAPS", 100)
+    rng = random.Random(6)
+    # Made-up near copies, some of them exact copies of each other, and a text of its own.
+    texts = [" ".join(f"t{j}" if rng.random() > 0.03 else rng.choice("xyz") for j in range(40)) for _ in range(50)]
+    texts += texts[:5] + texts[:2] + ["", None, "alone here"]
+    sets = [{tuple(w[i:i + 2]) for i in range(max(1, len(w) - 1))} if (w := (t or "").split()) else set() for t in texts]
+    want = {i: sum(i != j and len(a & b) > 0 and 100 * len(a & b) >= 80 * len(a | b) for j, b in enumerate(sets))
+            for i, a in enumerate(sets)}
+    assert len({*want.values()}) > 5
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.n_links for r in ngram_join.similar_documents(rows, 2, 80, 100).collect()} == want
+
+
 def test_frequent_tokens_share_a_signature():
     rng = np.random.default_rng(3)
     for _ in range(300):
