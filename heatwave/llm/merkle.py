@@ -1,10 +1,11 @@
 """Document fingerprints: a Merkle tree over the passages, paragraphs and sections of a text.
 
-Passages (a sentence, or 32 characters of a longer one) are the leaves.  A
-paragraph is a line and hashes its passages; a section is a run of paragraphs
-that ends where a paragraph's hash says so, so an edit moves no boundary but
-its own; the root hashes the sections.  Equal roots mean equal texts, and
-following the nodes that differ leads to what was edited.
+Passages are the leaves; they end after certain characters, in any script and
+with or without punctuation.  A paragraph is a line and hashes its passages; a
+section is a run of paragraphs that ends where a paragraph's hash says so.  So
+an edit moves no boundary but its own.  The root hashes the sections.  Equal
+roots mean equal texts, and following the nodes that differ leads to what was
+edited.
 """
 
 from __future__ import annotations
@@ -14,15 +15,26 @@ from pyspark.sql import functions as F
 
 from heatwave.llm.work import numbered
 
-# A run of characters up to the end of its sentence, at most 32; together the matches cover the text.
-PASSAGE = r"[^.!?]{1,32}[.!?]*|[.!?]+"
+
+def _ends(digits: str, marks: str = "") -> str:
+    """Pattern of a character's last UTF-8 byte, if the byte's last hex digit is one of ``digits``."""
+    single, last = ("".join(rf"\x{high}{low}" for high in highs for low in digits) for highs in ("234567", "89ab"))
+    return rf"(?:[{marks}{single}]|[{last}](?![\x80-\xbf]))"
+
+
+# A passage ends at the first character of the first kind, or, if none is near, of the next kinds, which
+# are more frequent.  Only text without any of them is cut by length.  Together the matches cover the text.
+PASSAGE = (rf"(?s).{{0,127}}?{_ends('7', '.!?')}|.{{15,127}}?{_ends('5d')}|.{{15,127}}?{_ends('139bf')}"
+           r"|.{1,128}(?![\x80-\xbf])|.{1,128}")
 # One paragraph in so many ends a section.
 SECTION_PARAGRAPHS = 8
 
 
 def passages(text: Column) -> Column:
     """Per paragraph, the hashes of its passages."""
-    return F.transform(F.split(text, "\n"),
+    # One character per byte, so that the pattern sees how each is encoded.
+    encoded = F.decode(text.cast("binary"), "ISO-8859-1")
+    return F.transform(F.split(encoded, "\n"),
                        lambda line: F.transform(F.regexp_extract_all(line, F.lit(PASSAGE), F.lit(0)), lambda x: F.xxhash64(x)))
 
 

@@ -85,6 +85,20 @@ def test_fingerprints(docs, texts):
     assert merkle.edited_fingerprints(docs.limit(0)).count() == 0
 
 
+def test_one_inserted_character_changes_few_passages(spark):
+    rng = random.Random(8)
+    # Made-up lines without sentence marks: Chinese characters, few different characters, code, numbers.
+    lines = ["".join(chr(rng.randint(0x4E00, 0x9FFF)) for _ in range(4000)), "".join(rng.choices("日本語のテキスト", k=4000)),
+             ";".join(f"{rng.choice('abcdxyz')}={rng.randint(0, 999)}" for _ in range(1500)),
+             " ".join(str(rng.randint(0, 9999)) for _ in range(1500))]
+    rows = [(2 * i + j, "+" * j + line) for i, line in enumerate(lines) for j in (0, 1)]
+    found = merkle.edited_fingerprints(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert min(r.near_next for r in found if r.doc_id % 2) > 0.9
+    # The passages are small enough to tell texts apart.
+    leaves = spark.createDataFrame(rows, "doc_id long, text string").select(F.size(F.flatten(merkle.passages(F.col("text")))))
+    assert min(r[0] for r in leaves.collect()) > 80
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_pieces_encode_as_whole_texts(tokenizers_dir, name, texts):
     from tokenizers import Tokenizer
