@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -40,20 +40,21 @@ def curve_index(cell: Sequence[int], bits: int) -> int:
     return index
 
 
-def _number(df: DataFrame, name: str) -> Column:
-    """A number that sorts as the column does; strings by their first seven bytes."""
-    if isinstance(df.schema[name].dataType, StringType):
-        head = F.rpad(F.substring(F.hex(F.encode(F.col(name), "UTF-8")), 1, 14), 14, "0")
-        return F.conv(head, 16, 10).cast("double")
-    return F.col(name).cast("double")
+def _string_bounds(df: DataFrame, name: str, levels: int) -> list[str]:
+    """The whole strings at which rows in the order of ``name`` pass each ``levels``-th part."""
+    values = df.where(F.col(name).isNotNull()).groupBy(F.col(name).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+    values = numbered(values, ["value"], "rows", "hilbert-values")
+    total = values.agg(F.sum("rows")).first()[0] or 1
+    passed = values.where(f"(before + rows) * {levels} div {total} > before * {levels} div {total}")
+    return [r.value for r in passed.select("value").collect()]
 
 
 def hilbert_shards(df: DataFrame, dimensions: Sequence[str], ties: Sequence[str], shards: int,
                    bits: int = 4) -> DataFrame:
     """Cut ``df`` into ``shards`` runs along a Hilbert curve over ``dimensions``.
 
-    Each dimension is quantised to ``2**bits`` levels at its approximate
-    quantiles (null: level 0).  Rows sort by curve index, then by ``ties``,
+    Each dimension is quantised to ``2**bits`` levels at its quantiles,
+    approximate ones for numbers (null: level 0).  Rows sort by curve index, then by ``ties``,
     which should end in a unique column.  Shards get row counts at most one
     apart, however many rows share a cell.  Adds ``curve``, ``shard`` (from 0)
     and ``slot`` (place in the shard, gapless from 0); columns of those names
@@ -63,8 +64,11 @@ def hilbert_shards(df: DataFrame, dimensions: Sequence[str], ties: Sequence[str]
     if width > 12:
         raise ValueError("the curve table holds at most 4096 cells: use fewer dimensions or bits")
     cuts = [i / levels for i in range(1, levels)]
-    keys = [_number(df, d) for d in dimensions]
-    found = df.agg(*[F.percentile_approx(k, cuts, 1000).alias(f"d{i}") for i, k in enumerate(keys)]).first()
+    strings = {d for d in dimensions if isinstance(df.schema[d].dataType, StringType)}
+    keys = [F.col(d) if d in strings else F.col(d).cast("double") for d in dimensions]
+    numbers = [F.percentile_approx(F.col(d).cast("double"), cuts, 1000).alias(d) for d in dimensions if d not in strings]
+    found = df.agg(F.count(F.lit(1)), *numbers).first()
+    found = [_string_bounds(df, d, levels) if d in strings else found[d] for d in dimensions]
     cell = F.lit(0)
     for key, bounds in zip(keys, found):
         level = F.lit(0)

@@ -193,3 +193,9 @@ def test_hilbert_shards(docs, texts):
     slots = {s: sorted(r.slot for r in rows if r.shard == s) for s in range(4)}
     assert sorted(map(len, slots.values())) == [3, 4, 4, 4] and all(v == list(range(len(v))) for v in slots.values())
     assert hilbert_shards(docs.drop("shard", "position").limit(0), ["source"], ["doc_id"], 4).count() == 0
+
+
+def test_hilbert_levels_tell_long_strings_apart(spark):
+    rows = spark.range(64).selectExpr("id", "concat('https://host-', id % 4) as source")
+    found = hilbert_shards(rows, ["source"], ["id"], 4).collect()
+    assert {(r.source, r.shard) for r in found} == {(f"https://host-{i}", i) for i in range(4)}
