@@ -6,13 +6,14 @@ quality; ``embeddings`` vectors.  Each query covers its whole table.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatwave.llm import (cover_tree, hilbert, merkle, mixing, ngram_join, packing, quality_rules, token_counts,
-                          token_files)
+from heatwave.llm import (cover_tree, hilbert, lexical, merkle, mixing, ngram_join, packing, quality_rules, slice_codes,
+                          super_minhash, token_counts, token_files)
 from heatwave.llm.work import read_documents, send_package
 from heatwave.session import new_work_dir
 from heatwave.sources.tables import read_table
@@ -82,3 +83,25 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The ten rows nearest to every hundredth embedding, by inner product over whole numbers."""
     send_package(spark)
     return cover_tree.nearest_rows(read_table(spark, root, "embeddings"), "vec_id % 100 = 0")
+
+
+def ranked_benchmark_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty documents that rank highest for each benchmark item."""
+    return lexical.ranked_documents(read_documents(spark, root), read_table(spark, root, "benchmark"))
+
+
+def distinct_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents grouped by a similarity of 85% or more on their runs of five words, one of each group kept."""
+    return super_minhash.distinct_documents(read_documents(spark, root), size=5, num=85, den=100)
+
+
+def compressed_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Four-byte codes of all embeddings, with their errors and a digest of the codebooks."""
+    send_package(spark)
+    codes, books = slice_codes.compress(read_table(spark, root, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    codes = codes.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label")
+    sums = codes.groupBy("label").agg(F.sum("error").alias("label_error"))
+    sums = sums.withColumnRenamed("label", "of_label")
+    return codes.join(sums, codes["label"].eqNullSafe(sums["of_label"])).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
