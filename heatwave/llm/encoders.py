@@ -11,11 +11,17 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
+from itertools import filterfalse
 
 # White space as Unicode defines it.  Python's own class also has U+001C to U+001F.
 SPACE = "\t-\r \x85\xa0  -     　"
 CUT_BEFORE_SPACE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-# Most pieces a worker remembers (about 100 MB); beyond it, it starts afresh.
+# A word of Latin letters also ends before ASCII punctuation.
+LATIN, PUNCTUATION = "A-Za-zÀ-ÖØ-öø-ɏ", r"!-/:-@\[-`{-~"
+CUT_AFTER_LETTERS = re.compile(f"[{SPACE}]*(?:[{LATIN}]++(?=[{SPACE}{PUNCTUATION}]|\\Z)|[^{SPACE}]+)|[{SPACE}]+")
+# Stands between words that are encoded in one text, so many of them.
+BETWEEN, JOINED_WORDS = "\0", 1000
+# Most pieces a worker remembers at a time (about 100 MB).
 MEMORY = 400_000
 # Characters taken from the input at a time, so one call never holds a whole batch's pieces.
 STEP_CHARS = 4_000_000
@@ -35,7 +41,7 @@ def steps(texts: Iterable[str | None]) -> Iterator[list[str]]:
 
 
 class _Memory:
-    """Remembered encodings of pieces; subclasses encode the pieces not seen before."""
+    """Remembered results for pieces; subclasses work out those of pieces not seen before."""
 
     def __init__(self) -> None:
         self.known: dict = {}
@@ -49,11 +55,14 @@ class _Memory:
         self.known.update(zip(pieces, self.encode_pieces(pieces)))
 
 
-class IdEncoder(_Memory):
-    """Ids of a ``tokenizers`` file as little-endian bytes, without added special tokens."""
+class IdEncoder:
+    """Ids of a ``tokenizers`` file as little-endian bytes, without added special tokens.
+
+    Pieces are remembered in two generations: when the younger one is full, it
+    becomes the older, and only pieces that come up again are taken over from there.
+    """
 
     def __init__(self, path: str, width: int) -> None:
-        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         import json
 
@@ -61,14 +70,22 @@ class IdEncoder(_Memory):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.dtype = Tokenizer.from_file(path), np.dtype(f"<u{width}")
+        self.young: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         splitter = json.dumps(spec["pre_tokenizer"])
         if '"ByteLevel"' not in splitter or '"add_prefix_space": true' in splitter:
             raise ValueError("only byte-level tokenizers without a prefix space can be cut at white space")
+        # Where runs of letters are tokens of their own, words can also be cut from punctuation.
+        letters = '"use_regex": true' in splitter or "p{L}" in splitter
+        self.cut = CUT_AFTER_LETTERS if letters else CUT_BEFORE_SPACE
         special = [re.escape(x["content"]) for x in spec["added_tokens"]]
         # Added tokens may hold or swallow white space.
         self.whole = re.compile("|".join(special) or r"(?!)")
+        # Words can be encoded in one text if a character between them always stays one id.
+        between, one, two, three = self._bytes([BETWEEN, f"ab{BETWEEN}ab{BETWEEN} ab{BETWEEN}", "ab", " ab"])
+        self.between = between if letters and len(between) == width and one == between.join([two, two, three, b""]) else None
 
     def _bytes(self, texts: list[str]) -> list[bytes]:
         import numpy as np
@@ -76,12 +93,33 @@ class IdEncoder(_Memory):
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, self.dtype).tobytes() for x in found]
 
-    encode_pieces = _bytes
+    def _encode_pieces(self, pieces: list[str]) -> Iterator[tuple[str, bytes]]:
+        import numpy as np
+
+        words = [p for p in pieces if p.lstrip().isalpha()] if self.between else []
+        for i in range(0, len(words), JOINED_WORDS):
+            some = words[i : i + JOINED_WORDS]
+            ids = self._bytes([BETWEEN.join([*some, ""])])[0]
+            ends = np.flatnonzero(np.frombuffer(ids, self.dtype) == np.frombuffer(self.between, self.dtype)) * self.dtype.itemsize
+            starts = np.append(0, ends[:-1] + self.dtype.itemsize)
+            yield from zip(some, map(ids.__getitem__, map(slice, starts.tolist(), ends.tolist())))
+        others = [p for p in pieces if not p.lstrip().isalpha()] if self.between else pieces
+        yield from zip(others, self._bytes(others))
+
+    def _learn(self, texts: list[list[str]]) -> None:
+        missing: set[str] = set()
+        for pieces in texts:
+            missing.update(filterfalse(self.young.__contains__, pieces))
+        if len(self.young) + len(missing) > MEMORY:
+            self.young, self.old, missing = {}, self.young, set().union(*texts)
+        again = missing.intersection(self.old)
+        self.young.update(zip(again, map(self.old.__getitem__, again)))
+        self.young.update(self._encode_pieces(list(missing - again)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [None if self.whole.search(t) else CUT_BEFORE_SPACE.findall(t) for t in texts]
-        self.learn([c for c in cut if c])
-        of = self.known.__getitem__
+        cut = [None if self.whole.search(t) else self.cut.findall(t) for t in texts]
+        self._learn([c for c in cut if c])
+        of = self.young.__getitem__
         return [self._bytes([t])[0] if c is None else b"".join(map(of, c)) for t, c in zip(texts, cut)]
 
 
