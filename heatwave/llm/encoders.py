@@ -16,9 +16,10 @@ from itertools import filterfalse
 # White space as Unicode defines it.  Python's own class also has U+001C to U+001F.
 SPACE = "\t-\r \x85\xa0  -     　"
 CUT_BEFORE_SPACE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-# A word of Latin letters also ends before ASCII punctuation.
-LATIN, PUNCTUATION = "A-Za-zÀ-ÖØ-öø-ɏ", r"!-/:-@\[-`{-~"
-CUT_AFTER_LETTERS = re.compile(f"[{SPACE}]*(?:[{LATIN}]++(?=[{SPACE}{PUNCTUATION}]|\\Z)|[^{SPACE}]+)|[{SPACE}]+")
+# Letters that stay letters in lower case and composed form.  A word of them also ends before ASCII punctuation.
+LETTERS, PUNCTUATION = "A-Za-zÀ-ÖØ-öø-įı-ɏЀ-ҁҊ-ԯ一-鿼", r"!-/:-@\[-`{-~"
+WORD = re.compile(f"[{SPACE}]*[{LETTERS}]+")
+CUT_AFTER_LETTERS = re.compile(f"[{SPACE}]*(?:[{LETTERS}]++(?=[{SPACE}{PUNCTUATION}]|\\Z)|[^{SPACE}]+)|[{SPACE}]+")
 # Stands between words that are encoded in one text, so many of them.
 BETWEEN, JOINED_WORDS = "\0", 1000
 # Most pieces a worker remembers at a time (about 100 MB).
@@ -96,14 +97,14 @@ class IdEncoder:
     def _encode_pieces(self, pieces: list[str]) -> Iterator[tuple[str, bytes]]:
         import numpy as np
 
-        words = [p for p in pieces if p.lstrip().isalpha()] if self.between else []
+        words = list(filter(WORD.fullmatch, pieces)) if self.between else []
         for i in range(0, len(words), JOINED_WORDS):
             some = words[i : i + JOINED_WORDS]
             ids = self._bytes([BETWEEN.join([*some, ""])])[0]
             ends = np.flatnonzero(np.frombuffer(ids, self.dtype) == np.frombuffer(self.between, self.dtype)) * self.dtype.itemsize
             starts = np.append(0, ends[:-1] + self.dtype.itemsize)
             yield from zip(some, map(ids.__getitem__, map(slice, starts.tolist(), ends.tolist())))
-        others = [p for p in pieces if not p.lstrip().isalpha()] if self.between else pieces
+        others = list(filterfalse(WORD.fullmatch, pieces)) if self.between else pieces
         yield from zip(others, self._bytes(others))
 
     def _learn(self, texts: list[list[str]]) -> None:

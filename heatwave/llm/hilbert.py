@@ -78,8 +78,11 @@ def hilbert_shards(df: DataFrame, dimensions: Sequence[str], ties: Sequence[str]
     table = ",".join(
         str(curve_index([code >> bits * (len(dimensions) - 1 - i) & levels - 1 for i in range(len(dimensions))], bits))
         for code in range(1 << width))
-    curved = df.withColumn("curve", F.split(F.lit(table), ",")[cell].cast("int"))
-    placed = numbered(curved, ["curve", *ties], purpose="hilbert")
-    return (placed.withColumn("_shard", F.expr(f"(position * {shards}) div total_rows"))
-            .withColumn("slot", F.expr(f"position - (_shard * total_rows + {shards - 1}) div {shards}"))
-            .withColumn("shard", F.col("_shard").cast("int")).drop("_shard", "position", "total_rows"))
+    kept = [c for c in df.columns if c not in ("curve", "shard", "slot")]
+    order = {f"_tie{i}": F.col(c) for i, c in enumerate(ties)}
+    # The rows travel as one column, so their names can't clash with those used here.
+    curved = df.select(F.struct(*kept).alias("_row"), F.split(F.lit(table), ",")[cell].cast("int").alias("curve"),
+                       *[c.alias(name) for name, c in order.items()])
+    placed = numbered(curved, ["curve", *order], purpose="hilbert").withColumn("_shard", F.expr(f"(position * {shards}) div total_rows"))
+    return placed.select("_row.*", "curve", F.expr(f"position - (_shard * total_rows + {shards - 1}) div {shards}").alias("slot"),
+                         F.col("_shard").cast("int").alias("shard"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,14 +41,24 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, length: int) -> D
     return rows.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
-def best_pattern(values: np.ndarray, sizes: np.ndarray, room: int) -> tuple[float, np.ndarray]:
-    """Unbounded knapsack by dynamic programming: most value of ``sizes`` in ``room``, and how many of each."""
+def best_pattern(values: np.ndarray, sizes: np.ndarray, room: int, unit: int = 1) -> tuple[float, np.ndarray]:
+    """Unbounded knapsack by dynamic programming: most value of ``sizes`` in ``room``, and how many of each.
+
+    Room is counted in units.  Pieces are also taken two, four, ... and ``unit`` at once, which
+    rounds their sum up and not each of them: ``unit`` pieces of a length fill whole units exactly.
+    """
+    together = np.repeat([1 << i for i in range(unit.bit_length())], len(sizes))
+    of = np.tile(np.arange(len(sizes)), len(together) // max(1, len(sizes)))
+    taken = -(-together * sizes[of] // unit)
+    order = np.argsort(taken, kind="stable")
+    together, of, taken = together[order], of[order], taken[order]
+    gains, room = together * values[of], room // unit
     best, last = np.zeros(room + 1), np.full(room + 1, -1)
+    ends = np.searchsorted(taken, np.arange(room + 1), "right")
     for space in range(1, room + 1):
-        fits = int(np.searchsorted(sizes, space, "right"))
         best[space] = best[space - 1]
-        if fits:
-            gain = values[:fits] + best[space - sizes[:fits]]
+        if fits := ends[space]:
+            gain = gains[:fits] + best[space - taken[:fits]]
             pick = int(gain.argmax())
             if gain[pick] > best[space] + 1e-12:
                 best[space], last[space] = gain[pick], pick
@@ -56,19 +67,19 @@ def best_pattern(values: np.ndarray, sizes: np.ndarray, room: int) -> tuple[floa
         if last[space] < 0:
             space -= 1
         else:
-            counts[last[space]] += 1
-            space -= sizes[last[space]]
+            counts[of[last[space]]] += together[last[space]]
+            space -= taken[last[space]]
     return float(best[room]), counts
 
 
-def cutting_patterns(sizes: np.ndarray, demand: np.ndarray, room: int, gap: float = 0.002) -> list[tuple[np.ndarray, int]]:
+def cutting_patterns(sizes: np.ndarray, demand: np.ndarray, room: int, unit: int = 1, gap: float = 0.002) -> list[tuple[np.ndarray, int]]:
     """Patterns and how often to use each, so that ``demand`` pieces of ``sizes`` fill few bins of ``room``.
 
     The linear program starts with one pattern per size.  Its prices set the
-    values of a knapsack, and the best knapsack enters as a new pattern.  Prices
-    are drawn toward those that proved the best bound so far, since a program's
+    values of a knapsack, and the best knapsack (see ``best_pattern`` for ``unit``) enters as a new
+    pattern.  Prices are drawn toward those that proved the best bound so far, since a program's
     own prices swing widely.  It ends once the bins are within ``gap`` of the
-    least that any plan needs.  Uses are rounded down, and the pieces left over,
+    least that such patterns need.  Uses are rounded down, and the pieces left over,
     at most a few for each pattern, go largest first into the fullest bin with room.
     """
     n = len(sizes)
@@ -79,7 +90,7 @@ def cutting_patterns(sizes: np.ndarray, demand: np.ndarray, room: int, gap: floa
     for _ in range(30 * n):
         prices, bins_now = inverse.sum(axis=0), uses.sum()
         for drawn in (0.8 * anchor + 0.2 * prices, prices):
-            value, entering = best_pattern(drawn, sizes, room)
+            value, entering = best_pattern(drawn, sizes, room, unit)
             bound = float(drawn @ demand) / max(value, 1.0)
             if bound > least:
                 least, anchor = bound, drawn / max(value, 1.0)
@@ -120,23 +131,29 @@ def cutting_patterns(sizes: np.ndarray, demand: np.ndarray, room: int, gap: floa
     return plan + [(b, 1) for b in bins]
 
 
-def pack(pieces: DataFrame, length: int, step: int = 8) -> DataFrame:
+def pack(pieces: DataFrame, length: int) -> DataFrame:
     """Place ``pieces`` (``doc_id``, ``start``, ``length``) into sequences of at most ``length`` tokens.
 
-    Lengths are grouped by ``step``, so the histogram that goes to the driver
-    has at most ``length / step`` rows however large the corpus is; its
-    patterns say which ranks of a length class go to which sequence.  Pieces
-    are ranked in their class by document.  Adds ``sequence_id`` and ``offset``
-    (the piece's place in its sequence, without gaps).  Repeated rows are
-    packed each; an empty table gives no rows.
+    Lengths up to 64 are planned as they are, up to 128 in steps of two, up to 256 of four,
+    and beyond of eight, so rounding costs less than a 64th of any piece while the histogram that goes
+    to the driver has a few hundred rows however large the corpus is.  Its patterns say which
+    ranks of a length class go to which sequence; pieces are ranked in their class by document.
+
+    Returns the rows with ``sequence_id`` and ``offset``, the piece's place in its sequence, without
+    gaps.  Repeated rows are packed each; an empty table gives no rows.
     """
-    classed = pieces.withColumn("_class", F.ceil(F.col("length") / step).cast("int"))
-    ranked = numbered(classed, ["_class", "doc_id", "start"], purpose="pack-ranks").drop("total_rows")
+    unit = math.gcd(length, 8)
+    kept = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
+    size = F.ceil(F.col("length") / unit) * unit
+    for step in (s for s in (4, 2, 1) if s < unit):
+        size = F.when(F.col("length") <= 64 * step, F.ceil(F.col("length") / step) * step).otherwise(size)
+    rows = pieces.select(F.struct(*kept).alias("_row"), "doc_id", "start", "length", size.cast("int").alias("_class"))
+    ranked = numbered(rows, ["_class", "doc_id", "start"], purpose="pack-ranks").select("_row", "length", "_class", "position")
     histogram = sorted(tuple(r) for r in ranked.groupBy("_class").agg(F.count(F.lit(1)), F.min("position")).collect())
     sizes = np.array([h[0] for h in histogram], int)
     demand = np.array([h[1] for h in histogram], int)
     taken, sequence, places = [int(h[2]) for h in histogram], 0, []
-    for pattern, uses in cutting_patterns(sizes, demand, length // step):
+    for pattern, uses in cutting_patterns(sizes, demand, length, unit):
         item = 0
         for i in np.flatnonzero(pattern)[::-1]:
             # The class's next pieces: the first of every use of the pattern, then the second of every use, ...
@@ -146,13 +163,11 @@ def pack(pieces: DataFrame, length: int, step: int = 8) -> DataFrame:
         sequence += uses
     table = pieces.sparkSession.createDataFrame(
         places, "_class int, _from long, _to long, _uses long, _sequence long, _item long")
-    here = (F.col("position") >= F.col("_from")) & (F.col("position") < F.col("_to"))
-    placed = ranked.join(F.broadcast(table), (ranked["_class"] == table["_class"]) & here).drop("_class")
+    placed = ranked.join(F.broadcast(table), "_class").where("position >= _from and position < _to")
     placed = placed.withColumn("sequence_id", F.expr("_sequence + (position - _from) % _uses")).withColumn(
         "_item", F.expr("_item + (position - _from) div _uses"))
     before = Window.partitionBy("sequence_id").orderBy("_item").rowsBetween(Window.unboundedPreceding, -1)
-    return placed.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0))).drop(
-        "_from", "_to", "_uses", "_sequence", "_item", "position")
+    return placed.select("_row.*", "sequence_id", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"))
 
 
 def packed_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, length: int = 2048) -> DataFrame:

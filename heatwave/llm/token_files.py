@@ -116,5 +116,6 @@ def read_token_files(parts: DataFrame, folder: str, width: int = 2) -> DataFrame
                     ], ["doc_id", "start", "n_tokens", "ids"])
                     low = high
 
-    spread = parts.select("name", "base").repartition("name")
+    # A fixed number of tasks: the list of names is tiny, so adaptive execution would leave one for all files.
+    spread = parts.select("name", "base").repartition(max(1, parts.count()), "name")
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")

@@ -132,6 +132,12 @@ def test_token_files_round_trip(spark, tokenizers_dir, docs, texts, work_dir):
         ids = whole.encode(texts[r.doc_id], add_special_tokens=False).ids + [2]
         assert (r.start, r.n_tokens, np.frombuffer(r.ids, "<u4").tolist()) == (start, len(ids), ids)
         start += len(ids)
+    # Many files are read by many tasks.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    parts = token_files.write_token_files(docs, work_dir, name, 2)
+    assert parts.count() > 2
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert token_files.read_token_files(parts, work_dir).select(F.spark_partition_id()).distinct().count() > 1
     assert token_files.write_token_files(docs.limit(0), work_dir, name, 2).count() == 0
 
 
@@ -147,6 +153,28 @@ def test_packing_places_every_token_once(tokenizers_dir, docs):
     assert packing.pack(pieces.drop("ids").limit(0), 256).count() == 0
 
 
+@pytest.mark.parametrize("lengths", [[9], [17], [33], [65], range(2, 40), [100, 7, 600, 130], [2048, 1]])
+def test_packing_wastes_little_on_short_pieces(spark, lengths):
+    rows = spark.range(40_000).selectExpr("id as doc_id", "0 as start", f"array({','.join(map(str, lengths))})[id % {len(lengths)}] as length",
+                                          "-id as position")
+    placed = packing.pack(rows, 2048).selectExpr("sequence_id", "length", "offset", "doc_id + position as zero").toPandas()
+    placed = placed.sort_values(["sequence_id", "offset"])
+    sums = placed.groupby("sequence_id")["length"]
+    assert len(placed) == 40_000 and not placed["zero"].any() and (placed["offset"] == sums.cumsum() - placed["length"]).all()
+    assert sums.sum().max() <= 2048 and placed["length"].sum() > 0.98 * 2048 * sums.ngroups
+
+
+def test_packed_ids_are_those_of_whole_texts(tokenizers_dir, docs, texts):
+    from tokenizers import Tokenizer
+
+    pieces = packing.packed_pieces(docs, f"{tokenizers_dir}/word_bpe_49k.json", length=100)
+    sequences = {r.sequence_id: np.frombuffer(r.ids, "<u4") for r in packing.packed_sequences(pieces, packing.pack(pieces.drop("ids"), 100)).collect()}
+    whole, found = Tokenizer.from_file(f"{tokenizers_dir}/word_bpe_49k.json"), {}
+    for r in packing.pack(pieces.drop("ids"), 100).orderBy("doc_id", "start").collect():
+        found.setdefault(r.doc_id, []).extend(sequences[r.sequence_id][r.offset : r.offset + r.length].tolist())
+    assert found == {i: whole.encode(t, add_special_tokens=False).ids + [1] for i, t in texts.items()}
+
+
 def test_cutting_patterns_are_near_the_least():
     # Bins cut at random can be put together again without waste, so their number is the least possible.
     rng, bins = np.random.default_rng(2), 20_000
@@ -189,10 +217,12 @@ def test_hilbert_shards(docs, texts):
     cells = sorted(((x, y, z) for x in range(8) for y in range(8) for z in range(8)), key=lambda c: curve_index(c, 3))
     assert sorted(curve_index(c, 3) for c in cells) == list(range(512))
     assert all(sum(abs(a - b) for a, b in zip(*pair)) == 1 for pair in zip(cells, cells[1:]))
-    rows = hilbert_shards(docs.drop("shard", "position"), ["lang", "source"], ["doc_id"], 4).collect()
+    clashing = docs.withColumns({"total_rows": F.lit(1), "before": F.lit(2)})
+    rows = hilbert_shards(clashing, ["lang", "source"], ["doc_id"], 4).collect()
+    assert {(r.position, r.total_rows, r.before) for r in rows} == {(i, 1, 2) for i in range(len(texts))}
     slots = {s: sorted(r.slot for r in rows if r.shard == s) for s in range(4)}
     assert sorted(map(len, slots.values())) == [3, 4, 4, 4] and all(v == list(range(len(v))) for v in slots.values())
-    assert hilbert_shards(docs.drop("shard", "position").limit(0), ["source"], ["doc_id"], 4).count() == 0
+    assert hilbert_shards(docs.limit(0), ["source"], ["doc_id"], 4).count() == 0
 
 
 def test_hilbert_levels_tell_long_strings_apart(spark):
