@@ -18,6 +18,9 @@ ARCHIVE_SCHEMA = "batch_id BIGINT, ts TIMESTAMP, city STRING, temperature INT"
 DROP_LINES_SCHEMA = "line_id BIGINT, file_name STRING, line_no INT, line STRING"
 KEYED_TABLE_SCHEMA = "city STRING, date TIMESTAMP, temperature INT"
 
+# Most bytes of files that a micro-batch takes by default; a single larger file is taken whole.
+BYTES_PER_TRIGGER = 16 << 30
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -34,10 +37,17 @@ def stream_table(
     name: str,
     schema: str,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the table ``<name>.parquet``: one file, or a folder whose new files later triggers pick up."""
+    """Stream the table ``<name>.parquet``: one file, or a folder whose new files later triggers pick up.
+
+    A micro-batch takes so many files, or so many bytes (``BYTES_PER_TRIGGER`` if neither is
+    given), so a backlog runs as several.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger or BYTES_PER_TRIGGER))
     # A pattern that only this name matches: a plain path would have to be a folder.
     return reader.parquet(f"{root.rstrip('/')}/{name}.parque[t]")

@@ -16,10 +16,13 @@ from heatwave.operators import merges, readings
 from heatwave.operators.windows import WATERMARK_DELAY, sliding_count
 from heatwave.functions.text import pair_text
 from heatwave.sources.tables import FEED_SCHEMA, stream_table
+from heatwave.streaming.ledger import LEDGER_SCHEMA, extended, new_deliveries
 from heatwave.streaming.sinks import KeyedTables, JdbcMerge, make_folder, read_batches, write_batch
 
 # Processing-time trigger of the service's streams: one-second micro-batches.
 ONE_SECOND = {"processingTime": "1 second"}
+# The archive's: each batch adds a file for every city in it.
+ONE_MINUTE = {"processingTime": "1 minute"}
 # The archive's layout as read back by downstream jobs.  ``reading_city``
 # keeps the exact city (an empty name and null share the null partition);
 # ``batch_id`` and ``city`` are partition columns.
@@ -32,38 +35,27 @@ ARCHIVE_READ_SCHEMA = (
 ROWS_PER_FILE = 1 << 20
 
 
-def feed_stream(spark: SparkSession, source_dir: str, name: str = "feed_lines", max_files: int | None = None) -> DataFrame:
-    """Stream the deliveries dropped into ``source_dir``."""
-    return stream_table(spark, source_dir, name, FEED_SCHEMA, max_files)
+def feed_stream(spark: SparkSession, source_dir: str, name: str = "feed_lines", max_files: int | None = None,
+                max_bytes: int | None = None) -> DataFrame:
+    """Stream the deliveries dropped into ``source_dir``, so many files or bytes at most in a micro-batch."""
+    return stream_table(spark, source_dir, name, FEED_SCHEMA, max_files, max_bytes)
 
 
-def unique_deliveries(stream: DataFrame) -> DataFrame:
-    """Drop copies of a delivery.
-
-    No watermark bounds this: it would also discard deliveries that arrive late
-    for the first time.  The state keeps one number per delivery ever seen, so
-    long-running feeds should keep it in RocksDB.
-    """
-    return stream.dropDuplicates(["line_id"])
+def ledger_tables(spark: SparkSession, checkpoint: str, **others: DataFrame) -> KeyedTables:
+    """The deliveries that a stream has taken, with what else it keeps, beside its other progress."""
+    return KeyedTables(spark, f"{checkpoint}/taken", {"ledger": spark.createDataFrame([], LEDGER_SCHEMA), **others})
 
 
 def _start(writer, checkpoint: str, trigger: dict) -> StreamingQuery:
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def archive_batch(recs: DataFrame, archive_dir: str, batch_id: int, rows_per_file: int = ROWS_PER_FILE,
-                  total_rows: int | None = None) -> None:
-    """Write one micro-batch of records under ``batch_id=N/city=X`` (a replay overwrites N).
+def archive_batch(recs: DataFrame, archive_dir: str, batch_id: int, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Write one micro-batch of records under ``city=X/batch_id=N`` (a replay overwrites N).
 
     Rows per city are counted first (one small aggregate); each city gets
-    ``ceil(rows / rows_per_file)`` writers, so only hot cities are split.  A
-    batch of at most ``rows_per_file`` rows (``total_rows``) needs no split
-    and skips the count.
+    ``ceil(rows / rows_per_file)`` writers, so only hot cities are split.
     """
-    cols = ["ts", "temperature", "line_id", "record_no", F.col("city").alias("reading_city"), "city"]
-    if total_rows is not None and total_rows <= rows_per_file:
-        write_batch(recs.select(*cols).repartition("city"), archive_dir, batch_id, partition_by=["city"])
-        return
     writers = F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file))).cast("long")
     counts = recs.groupBy(F.col("city").alias("count_city")).agg(writers.alias("writers"))
     salted = recs.join(counts, F.col("city").eqNullSafe(F.col("count_city")), "left")
@@ -71,31 +63,35 @@ def archive_batch(recs: DataFrame, archive_dir: str, batch_id: int, rows_per_fil
     out = salted.select(
         "ts", "temperature", "line_id", "record_no", F.col("city").alias("reading_city"), "city", salt.alias("salt")
     )
-    write_batch(out.repartition("city", "salt").drop("salt"), archive_dir, batch_id, partition_by=["city"])
+    write_batch(out.repartition("city", "salt").drop("salt"), archive_dir, batch_id, partition_by=["city"],
+                rows_per_file=rows_per_file)
 
 
-def start_archive(stream: DataFrame, archive_dir: str, checkpoint: str, trigger: dict = ONE_SECOND,
+def start_archive(stream: DataFrame, archive_dir: str, checkpoint: str, trigger: dict = ONE_MINUTE,
                   min_temperature: int | None = None, rows_per_file: int = ROWS_PER_FILE) -> StreamingQuery:
     """Archive parsed records to Parquet partitioned by city, append only.
 
     The raw value is dropped; records with a null city go to the partition
-    for nulls.  Copies of a delivery are dropped; each micro-batch is written by ``archive_batch``, so a
-    replayed batch rewrites its own files and nothing is archived twice.
+    for nulls.  Copies of a delivery are dropped however late they come (see
+    ``heatwave.streaming.ledger``).  Each micro-batch is written by ``archive_batch`` before its
+    deliveries are entered, so a replayed batch rewrites its own files and nothing is archived twice.
     ``min_temperature`` keeps only records strictly above it.
     """
+    taken = ledger_tables(stream.sparkSession, checkpoint)
+
     def emit(batch: DataFrame, batch_id: int) -> None:
-        recs = readings.explode_records(batch, keep=())
-        if min_temperature is not None:
-            recs = recs.where(F.col("temperature") > min_temperature)
-        # Counted, then written: compute the batch once.
+        ledger = taken.read(before=batch_id)["ledger"]
+        recs = readings.explode_records(new_deliveries(batch, ledger), keep=()).drop("record")
+        # Counted, written and entered: compute the batch once.
         recs.persist()
-        total = recs.count()
-        if total:
-            archive_batch(recs, archive_dir, batch_id, rows_per_file, total)
+        kept = recs if min_temperature is None else recs.where(F.col("temperature") > min_temperature)
+        if not kept.isEmpty():
+            archive_batch(kept, archive_dir, batch_id, rows_per_file)
+        taken.write(batch_id, {"ledger": extended(ledger, recs)})
         recs.unpersist()
 
     make_folder(stream.sparkSession, archive_dir)
-    return _start(unique_deliveries(stream).writeStream.foreachBatch(emit), checkpoint, trigger)
+    return _start(stream.writeStream.foreachBatch(emit), checkpoint, trigger)
 
 
 def in_city(city: str) -> Column:
@@ -104,34 +100,49 @@ def in_city(city: str) -> Column:
     return partition & (F.col("reading_city") == F.lit(city))
 
 
+def city_folder(spark: SparkSession, archive_dir: str, city: str) -> str:
+    """The folder of a city's partition."""
+    names = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    return f"{archive_dir.rstrip('/')}/{names.getPartitionPathString('city', city or None)}"
+
+
 def read_archive(spark: SparkSession, archive_dir: str, city: str | None = None) -> DataFrame:
     """Archived records (ts, temperature, line_id, record_no, city).
 
-    With ``city`` only that city's partition is listed and read.
+    With ``city`` only that city's folder is listed and read.
     """
-    rows = read_batches(spark, archive_dir, ARCHIVE_READ_SCHEMA)
-    if city is not None:
-        rows = rows.where(in_city(city))
+    if city is None:
+        rows = read_batches(spark, archive_dir, ARCHIVE_READ_SCHEMA)
+    else:
+        rows = read_batches(spark, city_folder(spark, archive_dir, city), ARCHIVE_READ_SCHEMA, archive_dir).where(in_city(city))
     return rows.select("ts", "temperature", "line_id", "record_no", F.col("reading_city").alias("city"))
 
 
 def start_running_count_by_ts(stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict = ONE_SECOND,
                               show_rows: int = 20) -> StreamingQuery:
-    """Running count of records per exact event time, no watermark (update mode).
+    """Running count of records per exact event time, no watermark.
 
     Each batch's changed counts are printed and stored under ``batch_id``;
-    the latest row per ts is the current count.
+    the latest row per ts is the current count.  Counts and the deliveries that they cover
+    are committed together, so neither copies nor replays count twice.
     """
-    recs = readings.explode_records(unique_deliveries(stream), keep=())
-    counts = recs.groupBy(F.unix_micros("ts").alias("ts_us")).agg(F.count(F.lit(1)).alias("n"))
+    taken = ledger_tables(stream.sparkSession, checkpoint, counts=stream.sparkSession.createDataFrame([], "ts TIMESTAMP, n BIGINT"))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(F.timestamp_micros("ts_us").alias("ts"), "n")
+        before = taken.read(before=batch_id)
+        recs = readings.explode_records(new_deliveries(batch, before["ledger"]), keep=()).select("line_id", "ts").persist()
+        fresh = recs.select("ts", F.lit(1).cast("long").alias("n"), F.lit(True).alias("changed"))
+        counts = before["counts"].withColumn("changed", F.lit(False)).unionByName(fresh).groupBy("ts").agg(
+            F.sum("n").alias("n"), F.max("changed").alias("changed")).persist()
+        rows = counts.where("changed").drop("changed")
         if show_rows:
             rows.show(show_rows, truncate=False)
         write_batch(rows, out_dir, batch_id)
+        taken.write(batch_id, {"ledger": extended(before["ledger"], recs), "counts": counts.drop("changed")})
+        counts.unpersist()
+        recs.unpersist()
 
-    return _start(counts.writeStream.outputMode("update").foreachBatch(emit), checkpoint, trigger)
+    return _start(stream.writeStream.foreachBatch(emit), checkpoint, trigger)
 
 
 def start_last_value(stream: DataFrame, snapshot_dir: str, checkpoint: str, trigger: dict = ONE_SECOND,
@@ -194,7 +205,8 @@ def start_keyed_merge(stream: DataFrame, tables: KeyedTables, mode: str, checkpo
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
         recs = readings.with_reason(readings.explode_records(batch, keep=()))
-        recs.persist()
+        # Only the quarantine needs the text.
+        recs = recs.withColumn("record", F.when(F.col("reason").isNotNull(), F.col("record"))).persist()
         if quarantine_dir:
             bad = recs.where(F.col("reason").isNotNull()).select("line_id", "record_no", "record", "reason")
             write_batch(bad.dropDuplicates(["line_id", "record_no"]), quarantine_dir, batch_id)

@@ -20,13 +20,18 @@ from pyspark.sql.streaming import StreamingQuery
 COMMIT_MARKER = "_COMMITTED"
 
 
-def write_batch(df: DataFrame, out_dir: str, batch_id: int, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
-    """Store a micro-batch's rows under ``batch_id=N`` (replays overwrite only N)."""
+def write_batch(df: DataFrame, out_dir: str, batch_id: int, fmt: str = "parquet", partition_by: list[str] | None = None,
+                rows_per_file: int = 0) -> None:
+    """Store a micro-batch's rows under ``batch_id=N``, below folders of ``partition_by`` (replays overwrite only N).
+
+    With ``rows_per_file``, no file holds more rows.
+    """
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id", *(partition_by or []))
+        .option("maxRecordsPerFile", str(rows_per_file))
+        .partitionBy(*(partition_by or []), "batch_id")
         .format(fmt)
         .save(out_dir)
     )
@@ -38,14 +43,16 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
 
 
-def read_batches(spark: SparkSession, out_dir: str, schema: str | None = None) -> DataFrame:
-    """What a job has stored; with ``schema``, no rows if it has stored nothing yet."""
+def read_batches(spark: SparkSession, out_dir: str, schema: str | None = None, base: str | None = None) -> DataFrame:
+    """What a job has stored; with ``schema``, no rows if it has stored nothing yet.
+
+    ``base`` is the job's folder, if ``out_dir`` is one partition of it.
+    """
     if schema is None:
         return spark.read.parquet(out_dir)
-    path = spark._jvm.org.apache.hadoop.fs.Path(out_dir)
-    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+    if not path_exists(spark, out_dir):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(out_dir)
+    return spark.read.schema(schema).option("basePath", base or out_dir).parquet(out_dir)
 
 
 def latest_per_key(rows: DataFrame, keys: list[str], order: str = "batch_id") -> DataFrame:

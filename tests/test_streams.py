@@ -10,8 +10,9 @@ from heatwave.operators import merges, readings
 from heatwave.operators import text as text_ops
 from heatwave.sources import files
 from heatwave.sources.tables import FEED_SCHEMA, stream_table
-from heatwave.streaming import drops
+from heatwave.streaming import alerts, drops
 from heatwave.streaming import feed as jobs
+from heatwave.streaming.ledger import LEDGER_SCHEMA, extended, new_deliveries
 from heatwave.streaming.sinks import KeyedTables, latest_per_key, read_batches, run
 
 DRAIN = {"availableNow": True}
@@ -118,11 +119,12 @@ def test_archive_exactly_once_across_restart(spark, work_dir):
     cols = ["line_id", "record_no", "city", "temperature"]
     assert rows_of(got, cols) == rows_of(want, cols)
     # A city with more rows than rows_per_file in a batch is split over several files.
-    first_batch_oslo = [f for f in os.listdir(f"{out}/batch_id=0/city=Oslo") if f.endswith(".parquet")]
+    first_batch_oslo = [f for f in os.listdir(f"{out}/city=Oslo/batch_id=0") if f.endswith(".parquet")]
     assert len(first_batch_oslo) > 1
     # Reading one city touches only its partitions.
-    plan = jobs.read_archive(spark, out, city="Oslo")._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(city" in plan and "(city#" in plan
+    assert all("/city=Oslo/" in f for f in jobs.read_archive(spark, out, city="Oslo").inputFiles())
+    assert rows_of(jobs.read_archive(spark, out, city="Oslo"), cols) == rows_of(want.where("city = 'Oslo'"), cols)
+    assert jobs.read_archive(spark, out, city="Nowhere").count() == 0
 
 
 def test_last_value_state_survives_restart(spark, work_dir):
@@ -339,3 +341,80 @@ def test_late_deliveries_count_and_late_copies_do_not(spark, work_dir):
     assert sorted(r.line_id for r in jobs.read_archive(spark, f"{work_dir}/archive").select("ts").join(
         spark.read.parquet(f"{work_dir}/archive").select("ts", "line_id"), "ts").select("line_id").distinct().collect()) == [1, 2, 3]
     assert jobs.read_archive(spark, f"{work_dir}/archive").count() == 3
+
+
+def replay_last_batch(checkpoint):
+    """Forget that the last batch was committed, so that Spark runs it again."""
+    last = max(int(n) for n in os.listdir(f"{checkpoint}/commits") if n.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        if os.path.exists(f"{checkpoint}/commits/{name}"):
+            os.remove(f"{checkpoint}/commits/{name}")
+
+
+def alerts_row_by_row(rows, limit=40):
+    """Alerts of made-up deliveries, following each reading as it arrives."""
+    found, last = [], {}
+    valid = readings.valid_records(readings.records(rows, keep=())).orderBy("line_id", "record_no").collect()
+    for r in valid:
+        date, alert = last.get(r.city, (None, None))
+        if date is not None and r.ts <= date:
+            continue
+        if r.temperature > limit:
+            if alert is None:
+                alert = [r.city, r.ts, None, 0, 0]
+                found.append(alert)
+            alert[3], alert[4] = alert[3] + 1, max(alert[4], r.temperature)
+        elif alert is not None:
+            alert[2], alert = r.ts, None
+        last[r.city] = (r.ts, alert)
+    return sorted(map(tuple, found), key=str)
+
+
+def test_hot_alerts_under_any_batches_restart_and_replay(spark, work_dir):
+    rng = random.Random(2)
+    rows = [(i, BASE, 1, f"{BASE + dt.timedelta(seconds=i // 3 + rng.randint(-4, 4)):%Y-%m-%d %H:%M:%S},{rng.choice(['Oslo', 'Riga'])},"
+             f"{rng.choice([38, 40, 41, 45])}") for i in range(300)]
+    want = alerts_row_by_row(spark.createDataFrame(rows, FEED_SCHEMA))
+    assert len(want) > 15 and sum(a[2] is None for a in want) <= 2
+    for parts in (1, 7):
+        src, out, ckpt = f"{work_dir}/feed{parts}", f"{work_dir}/alerts{parts}", f"{work_dir}/ckpt{parts}"
+        write_feed_files(spark, src, rows[:150], parts)
+
+        def start():
+            run(alerts.start_hot_alerts(jobs.feed_stream(spark, src, max_files=1), out, ckpt, DRAIN, show_rows=0))
+
+        start()
+        assert sorted(map(tuple, alerts.read_alerts(spark, out).collect()), key=str) == alerts_row_by_row(
+            spark.createDataFrame(rows[:150], FEED_SCHEMA))
+        write_feed_files(spark, f"{src}/x", rows[150:] + rows[:9], 1)  # with late copies
+        os.rename(f"{src}/x/feed_lines.parquet/part-000.parquet", f"{src}/feed_lines.parquet/part-500.parquet")
+        start()
+        replay_last_batch(ckpt)
+        start()
+        assert sorted(map(tuple, alerts.read_alerts(spark, out).collect()), key=str) == want
+
+
+def test_backlog_runs_in_bounded_batches(spark, work_dir):
+    rows = made_up_feed(seed=9)
+    write_feed_files(spark, f"{work_dir}/feed", rows, 6)
+    counts = {}
+    for limit in (1, 1 << 30):
+        ckpt, out = f"{work_dir}/ckpt{limit}", f"{work_dir}/counts{limit}"
+        stream = jobs.feed_stream(spark, f"{work_dir}/feed", max_bytes=limit)
+        run(jobs.start_running_count_by_ts(stream, out, ckpt, DRAIN, show_rows=0))
+        batches = read_batches(spark, out)
+        counts[batches.select("batch_id").distinct().count()] = rows_of(latest_per_key(batches, ["ts"]), ["n"]), latest_per_key(
+            batches, ["ts"]).count()
+    assert set(counts) == {1, 6} and counts[1] == counts[6]
+
+
+def test_ledger_grows_with_gaps_only(spark):
+    ids = lambda *numbers: spark.createDataFrame([(n, n) for n in numbers], "line_id BIGINT, other BIGINT")
+    ledger = spark.createDataFrame([], LEDGER_SCHEMA)
+    ledger = extended(ledger, spark.range(5, 3_000_000).withColumnRenamed("id", "line_id").where("line_id not in (70, 2000000)"))
+    # One range per block of ids, and one more for each gap.
+    assert ledger.count() == 5
+    again = ids(4, 5, 5, 69, 70, 70, 2_000_000, 2_999_999, 3_000_000)
+    assert sorted(r.line_id for r in new_deliveries(again, ledger).collect()) == [4, 70, 2_000_000, 3_000_000]
+    ledger = extended(ledger, again)
+    assert ledger.count() == 3 and new_deliveries(again, ledger).count() == 0
