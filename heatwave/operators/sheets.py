@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatwave.functions.csv_fields import csv_columns, decimal_number, signed_int, timed_value_timestamp
+from heatwave.functions.wire import quoted_fields
 
 GRADE_COLUMNS = 9
 TIMED_VALUE_COLUMNS = 2
@@ -28,7 +29,10 @@ def grades(lines: DataFrame) -> DataFrame:
 
 def timed_values(lines: DataFrame) -> DataFrame:
     """Timed-value rows with the parsed UTC timestamp and its epoch seconds."""
-    table = csv_table(lines, TIMED_VALUE_COLUMNS)
+    return with_time_stamp(csv_table(lines, TIMED_VALUE_COLUMNS))
+
+
+def with_time_stamp(table: DataFrame) -> DataFrame:
     stamp = timed_value_timestamp(F.col("_c0"))
     return table.select(
         "_c0", "_c1", stamp.alias("time_stamp"), F.unix_seconds(stamp).alias("epoch_seconds")
@@ -49,3 +53,27 @@ def city_temp_rejects(lines: DataFrame) -> DataFrame:
 
 def numeric(col: str):
     return decimal_number(F.col(col))
+
+
+# What each kind of drop should hold: fields in a row, and when a row can't be read.
+DROP_KINDS = {
+    "city_temp_lines": (2, lambda row: signed_int(row["_c1"]).isNull()),
+    "timed_value_lines": (2, lambda row: timed_value_timestamp(row["_c0"]).isNull() | decimal_number(row["_c1"]).isNull()),
+    "grade_lines": (9, lambda row: decimal_number(row["_c8"]).isNull()),
+}
+
+
+def drop_audit(lines: DataFrame, kind: str) -> DataFrame:
+    """Per file of ``lines`` (``file_name``, ``line``): its rows, and those too short, too long or unreadable.
+
+    Rows are the lines that aren't empty, header lines included.  A field in double quotes may hold
+    commas.  A file of only empty lines has zeros.
+    """
+    fields, unreadable = DROP_KINDS[kind]
+    found, is_row = F.size(quoted_fields(F.col("line"))), F.col("line") != ""
+    return lines.groupBy("file_name").agg(
+        F.count_if(is_row).alias("row_count"),
+        F.count_if(is_row & (found < fields)).alias("short_rows"),
+        F.count_if(is_row & (found > fields)).alias("long_rows"),
+        F.count_if(is_row & unreadable(csv_columns(F.col("line"), fields))).alias("unreadable_rows"),
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatwave.functions import wire
-from heatwave.operators import aggregates, calibration, merges, quality, readings, sketches
+from heatwave.operators import aggregates, calibration, clocks, merges, quality, readings, sketches
 from heatwave.session import use_utc
 from heatwave.sources.tables import read_table
 
@@ -110,6 +110,21 @@ def city_temperature_outliers(spark: SparkSession, root: str) -> DataFrame:
     return calibration.temperature_outliers(valid_deliveries(spark, root, "sender_id", "ts", "city", "temperature"))
 
 
+def _arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Valid records with their sender and arrival, copies still present."""
+    return readings.valid_records(readings.explode_records(feed(spark, root)))
+
+
+def sender_clock_offset(spark: SparkSession, root: str) -> DataFrame:
+    """Per sender, the median offset of its event times from the newest one seen before, to spot fast clocks."""
+    return clocks.sender_clock_offsets(_arrivals(spark, root), ids=feed(spark, root))
+
+
+def watermark_delay_curve(spark: SparkSession, root: str) -> DataFrame:
+    """How many readings a watermark of each possible delay would lose."""
+    return clocks.watermark_delays(_arrivals(spark, root), ids=feed(spark, root))
+
+
 # --- summaries --------------------------------------------------------------
 
 def city_temperature_summary(spark: SparkSession, root: str) -> DataFrame:

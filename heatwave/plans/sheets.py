@@ -8,13 +8,14 @@ failing the query.
 
 from __future__ import annotations
 
-import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from heatwave.operators import sheets
 from heatwave.session import use_utc
-from heatwave.sources.files import encoded_path
+from heatwave.sources.files import csv_folder, encoded_path, fixed_folder, text_files
 from heatwave.sources.tables import read_table
 
 # SQL for "the column as a double when, trimmed of spaces, it is a decimal number".
@@ -140,9 +141,7 @@ def export_timed_values(table: DataFrame, out_dir: str, inputs: list[str] | None
     written with seconds and spaces are kept so the file reads back as written.
     """
     for path in inputs or []:
-        fixed = re.split(r"[*?\[{]", path)[0]
-        fixed = fixed if fixed == path else fixed.rpartition("/")[0] or "."
-        a, b = (encoded_path(table.sparkSession, p) + "/" for p in (out_dir, fixed))
+        a, b = (encoded_path(table.sparkSession, p) + "/" for p in (out_dir, fixed_folder(path)))
         if a.startswith(b) or b.startswith(a):
             raise ValueError(f"output folder {out_dir} overlaps input {path}")
     (
@@ -156,21 +155,29 @@ def export_timed_values(table: DataFrame, out_dir: str, inputs: list[str] | None
     )
 
 
-def timed_values_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Read the timed-value drops, add the parsed time stamp and its epoch
-    seconds, export them as one CSV file and print the average value.
+def timed_values_export(spark: SparkSession, path_or_glob: str, out_dir: str) -> DataFrame:
+    """Read timed-value CSV files, add the parsed time stamp and its epoch
+    seconds, export them as one CSV file to the new folder ``out_dir`` and print the average value.
 
-    The export goes to ``out_dir`` (default: a new folder below the
-    checkpoint root); the returned frame holds the exported rows.
+    The returned frame holds the exported rows.
     """
-    from heatwave.session import new_work_dir
-
-    table = register_timed_values(spark, root)
-    export_timed_values(table, out_dir or new_work_dir(spark, "timed-values"), inputs=[root])
+    use_utc(spark)
+    table = sheets.with_time_stamp(csv_folder(spark, path_or_glob, sheets.TIMED_VALUE_COLUMNS))
+    table.createOrReplaceGlobalTempView(TIMED_VALUES_VIEW)
+    export_timed_values(table, out_dir, inputs=[path_or_glob])
     print(f"average value: {spark.sql(TIMED_VALUE_AVERAGE_SQL).first()['avg_value']}")
     return table
 
 
+def csv_drop_audit(spark: SparkSession, drops: dict[str, str]) -> DataFrame:
+    """Per file of the CSV drops, its rows and those too short, too long or unreadable.
+
+    ``drops`` says where the files of each kind (see ``sheets.DROP_KINDS``) lie, as a path or glob.
+    """
+    audits = [sheets.drop_audit(text_files(spark, path), kind).select(F.lit(kind).alias("source"), "*") for kind, path in drops.items()]
+    return reduce(DataFrame.unionByName, audits)
+
+
 def city_temp_csv_read(spark: SparkSession, root: str) -> DataFrame:
     """City-temperature drops typed as (city string, temperature int)."""
     return sheets.city_temps(read_table(spark, root, "city_temp_lines"))

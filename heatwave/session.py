@@ -56,6 +56,15 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def writers(spark: SparkSession) -> int:
+    """Tasks that write a partitioned folder.
+
+    Such a write costs time for each file, however few rows there are, so adaptive execution
+    must not join its tasks by size; an explicit number keeps them.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

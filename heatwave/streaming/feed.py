@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from heatwave import session
 from heatwave.operators import merges, readings
 from heatwave.operators.windows import WATERMARK_DELAY, sliding_count
 from heatwave.functions.text import pair_text
@@ -56,6 +57,7 @@ def archive_batch(recs: DataFrame, archive_dir: str, batch_id: int, rows_per_fil
     Rows per city are counted first (one small aggregate); each city gets
     ``ceil(rows / rows_per_file)`` writers, so only hot cities are split.
     """
+    tasks = session.writers(recs.sparkSession)
     writers = F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file))).cast("long")
     counts = recs.groupBy(F.col("city").alias("count_city")).agg(writers.alias("writers"))
     salted = recs.join(counts, F.col("city").eqNullSafe(F.col("count_city")), "left")
@@ -63,7 +65,7 @@ def archive_batch(recs: DataFrame, archive_dir: str, batch_id: int, rows_per_fil
     out = salted.select(
         "ts", "temperature", "line_id", "record_no", F.col("city").alias("reading_city"), "city", salt.alias("salt")
     )
-    write_batch(out.repartition("city", "salt").drop("salt"), archive_dir, batch_id, partition_by=["city"],
+    write_batch(out.repartition(tasks, "city", "salt").drop("salt"), archive_dir, batch_id, partition_by=["city"],
                 rows_per_file=rows_per_file)
 
 

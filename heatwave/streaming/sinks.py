@@ -106,6 +106,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names in ``folder``; none if it doesn't exist."""
+    fs, hpath = _fs(spark, folder)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Create the empty file ``path``."""
+    fs, hpath = _fs(spark, path)
+    fs.create(hpath, True).close()
+
+
 class KeyedTables:
     """Keyed tables kept as committed versions below ``root``.
 

@@ -99,7 +99,7 @@ def test_csv_folder_reads_like_csv_lines(spark, work_dir):
         fh.write("\n".join(lines) + "\n")
     from heatwave.sources.files import csv_folder
 
-    got = sorted(map(str, map(tuple, csv_folder(spark, f"{folder}/*.csv", 9).collect())))
+    got = sorted(map(str, map(tuple, csv_folder(spark, f"{folder}/*.csv", 9).drop("file_name").collect())))
     want = sorted(map(str, map(tuple, sheets.grades(lines_of(spark, lines)).collect())))
     assert got == want and len(got) == len([x for x in lines if x])
 
@@ -111,3 +111,35 @@ def test_export_refuses_a_folder_that_its_input_pattern_covers(spark, work_dir):
 
     with pytest.raises(ValueError):
         export_timed_values(spark.range(1).toDF("x"), f"{work_dir}/in/out", inputs=[f"{work_dir}/in/*.csv"])
+
+
+def write_files(folder, texts):
+    import os
+
+    for name, text in texts.items():
+        os.makedirs(os.path.dirname(f"{folder}/{name}"), exist_ok=True)
+        with open(f"{folder}/{name}", "w", encoding="utf-8") as fh:
+            fh.write(text)
+
+
+def test_drop_audit_counts_rows_of_each_file(spark, work_dir):
+    # Made-up drops: headers, quoted commas, blanks and unreadable numbers.
+    write_files(f"{work_dir}/drops", {
+        "citytemp/a 1.csv": 'city,temperature\nOslo,41\n"Bay, North",40\n\n   \nRome,4,1\nRiga\n',
+        "citytemp/empty.csv": "\n\n", "citytemp/note.txt": "not a drop\n",
+        "timed/b.csv": "2024-01-01 10:00:00,1.5\n2024-01-01T10:00:00, 2\nlater,3\n2024-01-01 10:00:00,n/a,x\n",
+        "grades/g.csv": 'S1,"Last, First",EE,1,2,3,4,30,49.5\nS2,Name,CS,1,2,3,4,30,n/a,more\n'})
+    found = sheet_plans.csv_drop_audit(spark, {
+        "city_temp_lines": f"{work_dir}/drops/citytemp/*.csv", "timed_value_lines": f"{work_dir}/drops/timed/*.csv",
+        "grade_lines": f"{work_dir}/drops/grades"})
+    assert sorted(map(tuple, found.collect())) == [
+        ("city_temp_lines", "a 1.csv", 6, 2, 1, 3), ("city_temp_lines", "empty.csv", 0, 0, 0, 0),
+        ("grade_lines", "g.csv", 2, 0, 1, 1), ("timed_value_lines", "b.csv", 4, 0, 1, 2)]
+
+
+def test_timed_value_files_are_exported_once(spark, work_dir):
+    write_files(f"{work_dir}/in", {"x/a.csv": "2024-01-01 10:00:00,1\n", "y/b.csv": 'bad,"2"\n\n', "y/c.txt": "9,9\n"})
+    found = sheet_plans.timed_values_export(spark, f"{work_dir}/in/*/*.csv", f"{work_dir}/exported")
+    assert found.columns == ["_c0", "_c1", "time_stamp", "epoch_seconds"]
+    assert sorted((r._c0, r._c1, r.epoch_seconds) for r in found.collect()) == [("2024-01-01 10:00:00", "1", 1704103200), ("bad", "2", None)]
+    assert spark.read.text(f"{work_dir}/exported").count() == 2

@@ -86,7 +86,7 @@ def test_timed_values(spark, data_dir):
     for c0, c1 in rows:
         t = parse_time(c0)
         want[(c0, c1, None if t is None else int(t.timestamp()))] += 1
-    got = Counter((r._c0, r._c1, r.epoch_seconds) for r in sheets.timed_values_export(spark, root).collect())
+    got = Counter((r._c0, r._c1, r.epoch_seconds) for r in sheets.timed_value_table(spark, root).collect())
     assert got == want
     nums = [number(c1) for _, c1 in rows if number(c1) is not None]
     avg = sheets.timed_value_average(spark, root).first().avg_value

@@ -10,7 +10,7 @@ from heatwave.operators import merges, readings
 from heatwave.operators import text as text_ops
 from heatwave.sources import files
 from heatwave.sources.tables import FEED_SCHEMA, stream_table
-from heatwave.streaming import alerts, drops
+from heatwave.streaming import alerts, drops, text_feed
 from heatwave.streaming import feed as jobs
 from heatwave.streaming.ledger import LEDGER_SCHEMA, extended, new_deliveries
 from heatwave.streaming.sinks import KeyedTables, latest_per_key, read_batches, run
@@ -418,3 +418,58 @@ def test_ledger_grows_with_gaps_only(spark):
     assert sorted(r.line_id for r in new_deliveries(again, ledger).collect()) == [4, 70, 2_000_000, 3_000_000]
     ledger = extended(ledger, again)
     assert ledger.count() == 3 and new_deliveries(again, ledger).count() == 0
+
+
+def test_snapshots_keep_the_last_arrived_value(spark):
+    from heatwave.plans.streams import state_after_batches, value_spans
+
+    # Line 3 is received after line 5: the city keeps line 5's value.
+    rows = [(1, 0, 10), (5, 2, 50), (3, 130, 30), (6, 4000, 60)]
+    valid = spark.createDataFrame([(i, 1, "Oslo", BASE + dt.timedelta(seconds=s, microseconds=5), t) for i, s, t in rows],
+                                  "line_id LONG, record_no INT, city STRING, received_at TIMESTAMP, temperature INT")
+    batches = spark.createDataFrame([(BASE + dt.timedelta(seconds=s),) for s in (-5, 0, 1, 2, 130, 3999, 4000, 4100)], "batch_start TIMESTAMP")
+    found = state_after_batches(value_spans(valid), batches)
+    seconds = {int((r.batch_start.replace(tzinfo=dt.timezone.utc) - BASE).total_seconds()): r.temperature for r in found.collect()}
+    assert seconds == {0: 10, 1: 10, 2: 50, 130: 50, 3999: 50, 4000: 60, 4100: 60} and found.count() == 7
+
+
+def test_text_feed_equals_numbered_feed(spark, work_dir):
+    # Made-up lines, some of them empty or unreadable, in files that are read in several splits.
+    rng = random.Random(12)
+    names = [f"{i:02d}/feed.txt" for i in range(5)]
+    texts = [[rng.choice(["", "bad,Oslo,1", f"{BASE + dt.timedelta(seconds=rng.randint(0, 90)):%Y-%m-%d %H:%M:%S},"
+                          f"{rng.choice(['Oslo', 'Riga', 'Rome'])},{rng.randint(36, 46)}"]) for _ in range(60)] for _ in names]
+    parent = spark.createDataFrame([("Oslo", BASE + dt.timedelta(seconds=30), 44), ("Lima", BASE, 41)], KEYED)
+    child = spark.createDataFrame([("Oslo", BASE, 50)], KEYED)
+    tables = text_feed.text_feed_tables(spark, f"{work_dir}/tables", parent, child)
+
+    def start():
+        stream = text_feed.stream_text_feed(spark, f"{work_dir}/feed", 2)
+        run(text_feed.start_text_feed_merge(stream, tables, f"{work_dir}/ckpt", DRAIN, f"{work_dir}/bad"))
+
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    for k in range(3):
+        write_drop(f"{work_dir}/feed", names[k], texts[k], k)
+    start()
+    for k in range(3, 5):  # numbering goes on after a restart
+        write_drop(f"{work_dir}/feed", names[k], texts[k], k)
+    start()
+    replay_last_batch(f"{work_dir}/ckpt")
+    start()
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+    lines = [(name, no, text) for name, some in zip(names, texts) for no, text in enumerate(some, 1)]
+    feed = spark.createDataFrame([(i, BASE, 1, text) for i, (_, _, text) in enumerate(lines, 1)], FEED_SCHEMA)
+    valid = readings.valid_records(readings.explode_records(feed, keep=()))
+    want = merges.cascade(parent, child, valid)
+    found = text_feed.stored_readings(tables).collect()
+    for target, table in zip(("parent", "child"), want):
+        assert sorted((r.city, r.date, r.temperature) for r in found if r.target == target) == rows_of(table, ["city", "date", "temperature"])
+    held = {(name, no): text for name, no, text in lines}
+    for r in found:
+        if r.file_name is None:
+            assert r.city == "Lima" or r.date.second in (0, 30)
+        else:
+            assert held[r.file_name, r.line_no] == f"{r.date:%Y-%m-%d %H:%M:%S},{r.city},{r.temperature}"
+    assert sum(r.file_name is not None for r in found) >= 4
+    assert read_batches(spark, f"{work_dir}/bad").count() == len(lines) - valid.count()
