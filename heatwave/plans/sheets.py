@@ -73,21 +73,27 @@ def register_grades(spark: SparkSession, root: str) -> DataFrame:
     return table
 
 
-def grades_sql_report(spark: SparkSession, root: str, show: bool = True) -> DataFrame:
-    """Describe, cache and count the grade sheets, then query all rows through a
-    cross-session (global) view.  The printed schema, count and preview are
-    the report; the returned frame is the queried table."""
-    table = grade_table(spark, root).cache()
+def sql_report(table: DataFrame, view: str, sql: str, show: bool = True) -> DataFrame:
+    """Describe, cache and count a table, then query it with ``sql`` through the cross-session (global) view ``view``.
+
+    The printed schema, count and preview are the report; the returned frame is the queried table.
+    """
+    table = table.cache()
     if show:
         table.printSchema()
         print(f"rows: {table.count()}")
-    table.createOrReplaceGlobalTempView(GRADES_VIEW)
-    result = spark.sql(f"SELECT * FROM global_temp.{GRADES_VIEW}")
+    table.createOrReplaceGlobalTempView(view)
+    result = table.sparkSession.sql(sql)
     if show:
         result.show(20)
     return result
 
 
+def grades_sql_report(spark: SparkSession, root: str, show: bool = True) -> DataFrame:
+    """All rows of the grade sheets, through the SQL report."""
+    return sql_report(grade_table(spark, root), GRADES_VIEW, f"SELECT * FROM global_temp.{GRADES_VIEW}", show)
+
+
 def csv_row_count(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the grade sheets read as headerless CSV (header lines count)."""
     register_grades(spark, root)

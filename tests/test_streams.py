@@ -212,32 +212,19 @@ def test_hot_city_csv_stream_restart_without_repeats(spark, work_dir):
     assert got == ["  Oslo", "<null>", "Falywick, North", "Oslo", "Oslo", "Riga"]
 
 
-def test_late_drop_report_matches_a_real_stream(spark, work_dir):
+def test_late_drop_report_counts_what_the_stream_loses(spark, work_dir):
     from heatwave.plans.streams import archive_late_drops
 
-    src = f"{work_dir}/archive"
-    os.makedirs(f"{src}/archived_readings.parquet")
-    batches = [["10:00:10"], ["10:02:10"], ["10:00:15"], ["10:02:20"], ["10:00:20", "10:01:31"], ["10:00:50"]]
-    all_rows = []
-    for k, times in enumerate(batches):
+    os.makedirs(f"{work_dir}/archive")
+    # By the fourth file the watermark has passed all windows that end by 10:02, but not the later one of 10:01:31.
+    for k, times in enumerate([["10:00:10", "10:00:10"], ["10:02:10"], ["10:02:11"], ["10:00:10", "10:00:40", "10:01:31"]]):
         rows = [(k, dt.datetime.fromisoformat(f"2024-01-01T{t}+00:00"), "Oslo", 40) for t in times]
-        all_rows += rows
-        path = f"{src}/archived_readings.parquet/part-{k}.parquet"
-        spark.createDataFrame(rows, "batch_id BIGINT, ts TIMESTAMP, city STRING, temperature INT").toPandas().to_parquet(
-            path, coerce_timestamps="us"
-        )
+        path = f"{work_dir}/archive/part-{k}.parquet"
+        spark.createDataFrame(rows, "batch_id BIGINT, ts TIMESTAMP, city STRING, temperature INT").toPandas().to_parquet(path, coerce_timestamps="us")
         os.utime(path, (1_700_000_000 + k, 1_700_000_000 + k))
-    stream = stream_table(spark, src, "archived_readings", "ts TIMESTAMP, city STRING, temperature INT", 1)
-    run(jobs.start_window_count(stream, f"{work_dir}/out", f"{work_dir}/ckpt", DRAIN))
-    counted = {(r.window_start, r.ts) for r in read_batches(spark, f"{work_dir}/out").collect()}
-    table = spark.createDataFrame(all_rows, "batch_id BIGINT, ts TIMESTAMP, city STRING, temperature INT")
-    dropped = {(r.window_start, r.ts) for r in archive_late_drops(table).collect()}
-    every = set()
-    for _, ts, _, _ in all_rows:
-        s = ts.replace(second=0) + dt.timedelta(seconds=30 if ts.second >= 30 else 0)
-        every |= {(s.replace(tzinfo=None), ts.replace(tzinfo=None)), ((s - dt.timedelta(seconds=30)).replace(tzinfo=None), ts.replace(tzinfo=None))}
-    assert dropped and counted
-    assert dropped == every - counted
+    found = {(f"{r.window_start:%H:%M:%S}", f"{r.ts:%H:%M:%S}"): (r.n, r.lost) for r in archive_late_drops(spark, f"{work_dir}/archive").collect()}
+    assert found == {("09:59:30", "10:00:10"): (3, 1), ("10:00:00", "10:00:10"): (3, 1),
+                     ("10:00:00", "10:00:40"): (1, 1), ("10:00:30", "10:00:40"): (1, 1), ("10:01:00", "10:01:31"): (1, 1)}
 
 
 def test_csv_rejects_beside_the_stream(spark, work_dir):
