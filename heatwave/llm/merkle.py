@@ -32,10 +32,16 @@ SECTION_PARAGRAPHS = 8
 
 def passages(text: Column) -> Column:
     """Per paragraph, the hashes of its passages."""
-    # One character per byte, so that the pattern sees how each is encoded.
-    encoded = F.decode(text.cast("binary"), "ISO-8859-1")
-    return F.transform(F.split(encoded, "\n"),
-                       lambda line: F.transform(F.regexp_extract_all(line, F.lit(PASSAGE), F.lit(0)), lambda x: F.xxhash64(x)))
+    return F.transform(_lines(text), lambda line: F.transform(_cut(line), lambda x: F.xxhash64(x)))
+
+
+def _lines(text: Column) -> Column:
+    """Lines with one character per byte, so that the pattern sees how each is encoded."""
+    return F.split(F.decode(text.cast("binary"), "ISO-8859-1"), "\n")
+
+
+def _cut(line: Column) -> Column:
+    return F.regexp_extract_all(line, F.lit(PASSAGE), F.lit(0))
 
 
 def _node(children: Column) -> Column:
@@ -46,10 +52,15 @@ def paragraph_nodes(leaves: Column) -> Column:
     return F.transform(leaves, lambda line: _node(line.cast("array<string>")))
 
 
+def section_ends(paragraphs: Column) -> Column:
+    """For each section, how many paragraphs come up to its end."""
+    return F.filter(F.sequence(F.lit(1), F.size(paragraphs)), lambda i: (i == F.size(paragraphs)) | (
+        F.conv(F.substring(F.element_at(paragraphs, i), 1, 4), 16, 10).cast("int") % SECTION_PARAGRAPHS == 0))
+
+
 def section_nodes(paragraphs: Column) -> Column:
     """Hashes of the sections, each over the paragraphs up to the next boundary."""
-    ends = F.filter(F.sequence(F.lit(1), F.size(paragraphs)), lambda i: (i == F.size(paragraphs)) | (
-        F.conv(F.substring(F.element_at(paragraphs, i), 1, 4), 16, 10).cast("int") % SECTION_PARAGRAPHS == 0))
+    ends = section_ends(paragraphs)
     starts = F.concat(F.array(F.lit(0)), ends)
     return F.transform(ends, lambda end, i: _node(F.slice(paragraphs, F.get(starts, i) + 1, end - F.get(starts, i))))
 
@@ -62,6 +73,42 @@ def with_tree(df: DataFrame, text: str, prefix: str) -> DataFrame:
             .withColumn(f"{prefix}root", _node(F.col(f"{prefix}sections"))))
 
 
+def located_edits(df: DataFrame, before: str, after: str) -> DataFrame:
+    """Where two texts of a row differ: adds ``removed``, what only ``before`` has, and ``added``, what only ``after`` has.
+
+    Both are arrays of passages with their ``line`` (from 0), ``start`` and ``end`` in it, in characters, and ``text``.
+    The trees are followed from the roots: only sections that the other tree lacks are opened, in them only such
+    paragraphs, and in these only such passages.  Equal texts give empty arrays; null is read as empty.  What
+    was merely moved is not an edit.
+    """
+    kept = [F.col(f"`{c}`") for c in df.columns if c not in ("removed", "added")]
+    rows = df.select(F.struct(*kept).alias("_row"), *[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(side) for c, side in ((before, "a"), (after, "b"))])
+    rows = with_tree(with_tree(rows, "a", "a_"), "b", "b_")
+    same, lacks = F.col("a_root") == F.col("b_root"), lambda nodes, node: ~F.array_contains(nodes, node)
+    for own, other in ("ab", "ba"):
+        nodes, ends = F.col(f"{own}_paragraphs"), section_ends(F.col(f"{own}_paragraphs"))
+        opened = F.filter(F.sequence(F.lit(0), F.size(ends) - 1), lambda i: lacks(F.col(f"{other}_sections"), F.get(f"{own}_sections", i)))
+        inside = F.flatten(F.transform(opened, lambda i: F.sequence(
+            F.when(i == 0, 0).otherwise(F.get(ends, i - 1)), F.get(ends, i) - 1)))
+        changed = F.filter(inside, lambda p: lacks(F.col(f"{other}_paragraphs"), F.get(nodes, p)))
+        rows = rows.withColumn(f"{own}_changed", F.when(same, F.array().cast("array<int>")).otherwise(changed))
+
+    def only(own: str, other: str) -> Column:
+        there = F.flatten(F.transform(f"{other}_changed", lambda p: F.get(f"{other}_leaves", p)))
+        characters = lambda x: F.length(F.regexp_replace(x, r"[\x80-\xbf]", ""))
+
+        def spans(p: Column) -> Column:
+            pieces = _cut(F.get(_lines(F.col(own)), p))
+            new = F.filter(F.sequence(F.lit(0), F.size(pieces)), lambda j: (j < F.size(pieces)) & lacks(there, F.xxhash64(F.get(pieces, j))))
+            return F.transform(new, lambda j: F.struct(
+                p.alias("line"), characters(F.array_join(F.slice(pieces, 1, j), "")).alias("start"),
+                characters(F.array_join(F.slice(pieces, 1, j + 1), "")).alias("end"),
+                F.decode(F.encode(F.get(pieces, j), "ISO-8859-1"), "UTF-8").alias("text")))
+        return F.flatten(F.transform(f"{own}_changed", spans))
+
+    return rows.select("_row.*", only("a", "b").alias("removed"), only("b", "a").alias("added"))
+
+
 def leaf_set(leaves: Column) -> Column:
     """The distinct leaves in 31 bits each, small enough to send to another document."""
     return F.array_distinct(F.transform(F.flatten(leaves), lambda x: x.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")))

@@ -99,6 +99,23 @@ def test_one_inserted_character_changes_few_passages(spark):
     assert min(r[0] for r in leaves.collect()) > 80
 
 
+def test_edits_are_located(spark):
+    rng = random.Random(3)
+    lines = [" ".join(rng.choices(["sün", "rain", "wind,", "snow.", "日本語", "fog"], k=60)) for _ in range(200)]
+    edited = [*lines[:50], lines[50][:100] + "HERE" + lines[50][100:], *lines[51:120], *lines[121:], "at the end"]
+    rows = [(1, "\n".join(lines), "\n".join(edited)), (2, "same", "same"), (3, None, ""), (4, "", "all new"), (5, "x\ny", "y\nx")]
+    table = spark.createDataFrame(rows, "added int, a string, b string")
+    found = {r.a: r for r in merkle.located_edits(table, "a", "b").collect()}
+    r = found[rows[0][1]]
+    for spans, texts in ((r.removed, lines), (r.added, edited)):
+        assert all(texts[s.line][s.start : s.end] == s.text for s in spans)
+    assert {s.line for s in r.removed} == {50, 120} and {s.line for s in r.added} == {50, 199}
+    here = [s for s in r.added if s.line == 50]
+    assert "HERE" in "".join(s.text for s in here) and len(here) <= 3 and here[0].start <= 100 <= here[-1].end
+    assert [tuple(s) for s in found[""].added] == [(0, 0, 7, "all new")]
+    assert all(not found[a].removed and not found[a].added for a in ("same", None, "x\ny"))
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_pieces_encode_as_whole_texts(tokenizers_dir, name, texts):
     from tokenizers import Tokenizer
