@@ -77,3 +77,20 @@ def drop_audit(lines: DataFrame, kind: str) -> DataFrame:
         F.count_if(is_row & (found > fields)).alias("long_rows"),
         F.count_if(is_row & unreadable(csv_columns(F.col("line"), fields))).alias("unreadable_rows"),
     )
+
+
+def grade_book(lines: DataFrame) -> DataFrame:
+    """Grade sheets as one typed table, without header rows and repeats and with missing totals restored.
+
+    Of a file's rows that agree in all columns the first stays.  A total that can't be read is the
+    sum of the five scores if all of them can.
+    """
+    columns = [f"_c{i}" for i in range(GRADE_COLUMNS)]
+    rows = csv_table(lines, GRADE_COLUMNS, ("file_name", "line_no")).where("coalesce(lower(_c0), '') <> 'student_no'")
+    rows = rows.groupBy("file_name", *columns).agg(F.min("line_no").alias("line_no"))
+    scores = {name: numeric(f"_c{i}") for i, name in enumerate(("hw1", "hw2", "hw3", "hw4", "exam"), 3)}
+    given, summed = numeric("_c8"), sum(scores.values(), F.lit(0.0))
+    return rows.select(
+        "file_name", "line_no", F.col("_c0").alias("student_no"), F.col("_c1").alias("name"), F.col("_c2").alias("program"),
+        *[score.alias(name) for name, score in scores.items()], F.coalesce(given, summed).alias("total"),
+        (given.isNull() & summed.isNotNull()).alias("total_restored"))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatwave.functions import wire
-from heatwave.operators import aggregates, calibration, clocks, merges, quality, readings, sketches
-from heatwave.session import use_utc
+from heatwave.operators import aggregates, calibration, clocks, merges, quality, readings, reconciliation, series, sketches
+from heatwave.plans.archive import write_city_partitioned
+from heatwave.session import new_work_dir, use_utc
 from heatwave.sources.tables import read_table
 
 
@@ -125,6 +126,27 @@ def watermark_delay_curve(spark: SparkSession, root: str) -> DataFrame:
     return clocks.watermark_delays(_arrivals(spark, root), ids=feed(spark, root))
 
 
+def city_minute_series(spark: SparkSession, root: str) -> DataFrame:
+    """Per city one temperature a minute, short gaps filled."""
+    return series.minute_series(valid_deliveries(spark, root, "ts", "city", "temperature"))
+
+
+def hot_reading_witnesses(spark: SparkSession, root: str) -> DataFrame:
+    """For every reading above 40, how many readings of other senders bear it out."""
+    return series.hot_witnesses(valid_deliveries(spark, root, "sender_id", "ts", "city", "temperature"))
+
+
+def archive_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per city and hour, how many of the feed's readings the archive lacks or holds too often.
+
+    The missing ones are written in the archive's form to a new folder below the checkpoint root.
+    """
+    counts = reconciliation.compared(readings.records(feed(spark, root), keep=()), read_table(spark, root, "archived_readings"))
+    repair = reconciliation.missing_readings(counts).withColumn("batch_id", F.lit(None).cast("long"))
+    write_city_partitioned(repair, new_work_dir(spark, "archive-repair"))
+    return reconciliation.by_city_and_hour(counts)
+
+
 # --- summaries --------------------------------------------------------------
 
 def city_temperature_summary(spark: SparkSession, root: str) -> DataFrame:

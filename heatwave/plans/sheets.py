@@ -94,6 +94,11 @@ def grades_sql_report(spark: SparkSession, root: str, show: bool = True) -> Data
     return sql_report(grade_table(spark, root), GRADES_VIEW, f"SELECT * FROM global_temp.{GRADES_VIEW}", show)
 
 
+def grade_book(spark: SparkSession, root: str) -> DataFrame:
+    """All grade sheets as one clean typed table."""
+    return sheets.grade_book(read_table(spark, root, "grade_lines"))
+
+
 def csv_row_count(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the grade sheets read as headerless CSV (header lines count)."""
     register_grades(spark, root)

@@ -113,3 +113,17 @@ def test_city_temps_and_rejects(spark, data_dir):
     assert got == Counter((c, v) for _, _, _, c, v in typed)
     rejects = Counter((r.file_name, r.line_no, r.line) for r in sheets.city_temp_csv_rejects(spark, root).collect())
     assert rejects == Counter((f, n, line) for f, n, line, _, v in typed if v is None)
+
+
+def test_grade_book(spark, data_dir):
+    first = {}
+    for name, no, line in sorted(lines_of(data_dir, "grade_lines")):
+        if line != "" and ((row := csv_row(line, 9))[0] or "").lower() != "student_no":
+            first.setdefault((name, row), no)
+    want = Counter()
+    for (name, row), no in first.items():
+        scores, total = [number(x) for x in row[3:8]], number(row[8])
+        restored = total is None and None not in scores
+        want[(name, no, *row[:3], *scores, sum(scores) if restored else total, restored)] += 1
+    found = sheets.grade_book(spark, os.path.join(data_dir, "sf0.01"))
+    assert Counter(map(tuple, found.collect())) == want and any(x[-1] for x in want)

@@ -6,11 +6,11 @@ import random
 
 from pyspark.sql import functions as F
 
-from heatwave.operators import merges, readings
+from heatwave.operators import merges, readings, reconciliation
 from heatwave.operators import text as text_ops
 from heatwave.sources import files
 from heatwave.sources.tables import FEED_SCHEMA, stream_table
-from heatwave.streaming import alerts, drops, text_feed
+from heatwave.streaming import alerts, drops, hourly, text_feed
 from heatwave.streaming import feed as jobs
 from heatwave.streaming.ledger import LEDGER_SCHEMA, extended, new_deliveries
 from heatwave.streaming.sinks import KeyedTables, latest_per_key, read_batches, run
@@ -460,3 +460,36 @@ def test_text_feed_equals_numbered_feed(spark, work_dir):
             assert held[r.file_name, r.line_no] == f"{r.date:%Y-%m-%d %H:%M:%S},{r.city},{r.temperature}"
     assert sum(r.file_name is not None for r in found) >= 4
     assert read_batches(spark, f"{work_dir}/bad").count() == len(lines) - valid.count()
+
+
+def test_hourly_reports_are_published_once_and_corrected(spark, work_dir):
+    def line(i, received, ts, temperature):
+        at = BASE + dt.timedelta(minutes=ts)
+        return (i, BASE + dt.timedelta(minutes=received), 1, f"{at:%Y-%m-%d %H:%M:%S},Oslo,{temperature}")
+
+    # One file after the other: two readings, a copy while the hour is open, its close, a late reading, nothing new for it.
+    batches = [[line(1, 1, 0, 20), line(2, 2, 1, 30)], [line(1, 1, 0, 20)], [line(3, 61, 61, 10)], [line(4, 62, 5, 40)], [line(5, 63, 62, 12)]]
+    for k, rows in enumerate(batches):
+        write_feed_files(spark, f"{work_dir}/x{k}", rows, 1)
+        os.makedirs(f"{work_dir}/feed/feed_lines.parquet", exist_ok=True)
+        os.utime(f"{work_dir}/x{k}/feed_lines.parquet/part-000.parquet", (1_700_000_000 + k, 1_700_000_000 + k))
+        os.rename(f"{work_dir}/x{k}/feed_lines.parquet/part-000.parquet", f"{work_dir}/feed/feed_lines.parquet/part-{k}.parquet")
+        if k in (2, 4):
+            for _ in range(2):
+                run(hourly.start_hourly_reports(jobs.feed_stream(spark, f"{work_dir}/feed", max_files=1), f"{work_dir}/out", f"{work_dir}/ckpt", DRAIN))
+                replay_last_batch(f"{work_dir}/ckpt")
+    found = read_batches(spark, f"{work_dir}/out").orderBy("batch_id").collect()
+    assert [(r.batch_id, r.n_on_time, r.avg_on_time, r.n_late, r.avg_temperature, r.corrected) for r in found] == [
+        (2, 2, 25.0, 0, 25.0, False), (3, 2, 25.0, 1, 30.0, True)]
+
+
+def test_missing_readings_repair_the_archive(spark):
+    reading = "ts TIMESTAMP, city STRING, temperature INT"
+    feed = spark.createDataFrame([(BASE, "Oslo", 1)] * 3 + [(None, None, None)] * 2 + [(BASE, "", 5)], reading)
+    archived = spark.createDataFrame([(BASE, "Oslo", 1), (BASE, "Riga", 2), (None, None, None), (BASE, None, 5)], reading)
+    counts = reconciliation.compared(feed, archived)
+    found = {(r.city, r.hour is None): tuple(r)[2:] for r in reconciliation.by_city_and_hour(counts).collect()}
+    assert found == {("Oslo", False): (3, 1, 2, 0), ("Riga", False): (0, 1, 0, 1), (None, True): (2, 1, 1, 0),
+                     ("", False): (1, 0, 1, 0), (None, False): (0, 1, 0, 1)}
+    repaired = reconciliation.compared(feed, archived.unionByName(reconciliation.missing_readings(counts)))
+    assert repaired.where("feed_rows > archived_rows").count() == 0
