@@ -26,7 +26,7 @@ TERM_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <=
 # Terms of the queries that one pass over the documents answers, at least one query.
 PASS_TERMS = 1_000_000
 # Postings in a shard; documents in a block, on average; numbers that describe a document when lists are clustered.
-SHARD_POSTINGS, BLOCK_DOCS, SKETCH = 1_000_000, 32, 8
+SHARD_POSTINGS, BLOCK_DOCS, SKETCH = 250_000, 32, 8
 
 
 def terms(text: str | None) -> list[bytes]:
