@@ -62,12 +62,6 @@ def latest_per_key(rows: DataFrame, keys: list[str], order: str = "batch_id") ->
     return best.select(*keys, *[F.col(f"row.{c}").alias(c) for c in values])
 
 
-def last_batch(rows: DataFrame) -> DataFrame:
-    """Rows of the newest batch of a complete-mode snapshot folder."""
-    newest = rows.agg(F.max("batch_id")).scalar()
-    return rows.where(F.col("batch_id") == newest).drop("batch_id")
-
-
 def run(query: StreamingQuery) -> StreamingQuery:
     """Wait for a query started with an ``availableNow`` trigger to finish."""
     query.awaitTermination()
