@@ -45,6 +45,40 @@ def test_pruned_search_is_exact():
         assert ids[row].tolist() == best and scores[row].tolist() == all_scores[best].tolist()
 
 
+def test_levels_of_a_cover_tree():
+    rng = np.random.default_rng(3)
+    points = np.vstack([rng.normal(size=(9, 1, 2)) * 5000 + rng.normal(size=(9, 40, 2)) * 50]).reshape(-1, 2).round()
+    points = np.vstack([points, points[:30]])
+    tree = cover_tree.cover_tree(points, leaf_rows=4)
+
+    def check(node):
+        away = np.linalg.norm(points[node.rows] - points[node.row], axis=1)
+        assert away.max() <= node.radius and node.row in node.rows
+        if node.children:
+            assert node.row in [c.row for c in node.children]
+            assert sorted(r for c in node.children for r in c.rows) == node.rows.tolist()
+        return 1 + sum(map(check, node.children))
+
+    assert tree.rows.tolist() == list(range(len(points))) and check(tree) > 20
+    centres = np.array([points[c.row] for c in tree.children])
+    apart = np.linalg.norm(centres[:, None] - centres, axis=2)[np.triu_indices(len(centres), 1)]
+    assert apart.min() > max(np.linalg.norm(points[g.row] - points[c.row]) for c in tree.children for g in c.children or [c])
+    assert not cover_tree.cover_tree(np.ones((50, 3)), leaf_rows=1).children
+
+
+def test_most_cells_of_clustered_vectors_are_out_of_reach():
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(64, 16)) * 1000
+    data = centres[:, None] + rng.normal(size=(64, 30, 16)) * 20
+    radii = np.linalg.norm(data - centres[:, None], axis=2).max(axis=1)
+    queries = data[:, 0]
+    products = queries @ data.reshape(-1, 16).T
+    least = np.sort(products, axis=1)[:, -10]
+    near = cover_tree.within_reach(queries, least, centres, radii)
+    assert near.mean() < 0.1
+    assert near[(products >= least[:, None]).reshape(64, 64, 30).any(axis=2)].all()
+
+
 def test_revisits(spark):
     # Captures made up for the test.
     at = [dt.datetime(2024, 1, d, tzinfo=dt.timezone.utc) for d in range(1, 9)]
