@@ -13,6 +13,7 @@ sets of a group are compared, and links are counted where they are found.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,7 +35,7 @@ STEP_TEXTS, STEP_OVERLAPS = 1 << 14, 1 << 21
 FREQUENT_FROM, FREQUENT_TOKENS = 32, 500_000
 # Rows, at most, in the list that keeps documents without candidates out of the last join.
 MEMBER_SLOTS = 1 << 19
-# Longer lists of texts that share a signature skip the early comparison and go to verification whole.
+# Texts that share a signature and are compared early at a time; longer lists are cut into parts, which are compared after.
 LIST_MEMBERS = 1024
 
 
@@ -66,15 +67,15 @@ def content_key(tokens: np.ndarray) -> int:
 
 
 def spread(tokens: np.ndarray) -> np.ndarray:
-    """How many tokens fall in each bin; about 16 tokens a bin."""
-    bins = 1 << max(4, int(len(tokens) // 16).bit_length())
+    """How many tokens fall in each bin; two to four tokens a bin, as fuller bins look alike in unrelated sets."""
+    bins = 1 << max(5, int(len(tokens) // 4).bit_length())
     while (counts := np.bincount((tokens & np.uint64(bins - 1)).astype(np.int64), minlength=bins)).max() > 255:
         bins *= 2
     return counts.astype(np.uint8)
 
 
 def folded(counts: np.ndarray, bins: int) -> np.ndarray:
-    return counts.reshape(-1, bins).sum(axis=0)
+    return counts.reshape(-1, bins).sum(axis=0, dtype=np.int32)
 
 
 def signatures(tokens: np.ndarray, ranks: np.ndarray, num: int, den: int) -> np.ndarray:
@@ -90,10 +91,12 @@ def signatures(tokens: np.ndarray, ranks: np.ndarray, num: int, den: int) -> np.
     order = np.argsort(ranks, kind="stable")[len(rare):]
     frequent, found = tokens[order], [rare]
     # Both sets must use the same classes, and sizes of partners may fall into the next power of two.
-    for power in {max(1, s).bit_length() for s in (-(-num * n // den), n, n * den // num)}:
+    for power in range(max(1, -(-num * n // den)).bit_length(), (n * den // num).bit_length() + 1):
         classes = (frequent >> np.uint64(40)) & np.uint64(max(1, (1 << power) // 32) - 1)
         again = np.ones(len(frequent), bool)
         again[np.unique(classes, return_index=True)[1]] = False
+        if again.sum() < needed - len(rare):  # similar sets may share too few tokens for a pair
+            found.append(frequent[:needed - len(rare)])
         end = int(np.searchsorted(np.cumsum(again), needed - len(rare))) + 1
         by_class = np.argsort(classes[:end], kind="stable")
         tokens_in, classes_in = frequent[:end][by_class], classes[:end][by_class]
@@ -111,6 +114,40 @@ def linked(sizes: np.ndarray, others: np.ndarray, size: int, num: int, den: int)
     return den * others >= num * (sizes + size - others)
 
 
+def early_links(counts: list[np.ndarray], low: np.ndarray, high: np.ndarray, num: int, den: int) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Links that hold together all rows whose similarity may reach ``num / den``, and the first row of each one's group.
+
+    A row stands for one set or several: ``counts`` says how many tokens they have in each
+    bin at most, ``low`` and ``high`` how many in all.
+    """
+    lengths, levels = np.array([len(c) for c in counts]), {}
+
+    def level(bins: int) -> tuple[np.ndarray, np.ndarray]:
+        if bins not in levels:
+            fine = lengths >= bins
+            levels[bins] = np.cumsum(fine) - 1, np.array([folded(counts[i], bins) for i in np.flatnonzero(fine)])
+        return levels[bins]
+
+    links, group, left, reached = [], np.arange(len(counts)), np.arange(len(counts)), []
+    while len(left):
+        if not reached:
+            reached, left = [int(left[0])], left[1:]
+            continue
+        at = reached.pop()
+        # Sets of very different size are never similar; the rest have nearly the same number of bins.
+        hit = (den * high[left] >= num * low[at]) & (den * high[at] >= num * low[left])
+        if hit.any():
+            place, rows = level(int(min(lengths[at], lengths[left[hit]].min())))
+            shared = np.minimum(rows[place[left[hit]]], rows[place[at]]).sum(axis=1, dtype=np.int64)
+            hit[hit] = linked(low[left[hit]], shared, low[at], num, den)
+        near = left[hit]
+        links += [(at, int(i)) for i in near]
+        group[near] = group[at]
+        reached += near.tolist()
+        left = left[~hit]
+    return links, group
+
+
 def overlaps(sets: list[np.ndarray], split: int) -> Iterator[tuple[int, int, np.ndarray]]:
     """Blocks of the numbers of tokens that sets share, as (first row, first column, block).
 
@@ -224,7 +261,8 @@ def similar_documents(docs: DataFrame, size: int = 5, num: int = 80, den: int =
             found, keys = [], []
             for text in batch.column(1):
                 tokens = shingles(text.as_py(), size)
-                key = content_key(tokens) if len(tokens) > 1 else None  # one token: only equal sets are similar
+                # Above one half, a set of one token is similar to equal sets only.
+                key = content_key(tokens) if len(tokens) > (2 * num > den) else None
                 if key is None or key in done:
                     continue
                 done.add(key)
@@ -247,43 +285,53 @@ def similar_documents(docs: DataFrame, size: int = 5, num: int = 80, den: int =
              .groupBy("signature", F.floor((F.col("place") - 2) / LIST_MEMBERS).alias("part"))
              .agg(F.min("first").alias("first"), F.sort_array(F.collect_set("content")).alias("others")))
     # A full part may go on in another one.
+    part_of_long = (F.col("part") > 0) | (F.size("others") == LIST_MEMBERS)
     lists = written(lists.select(F.concat(F.array("first"), "others").alias("members"),
-                                 ((F.col("part") > 0) | (F.size("others") == LIST_MEMBERS)).alias("long")).distinct(),
-                    "ngram-lists")
+                                 F.when(part_of_long, F.col("signature")).alias("long")).distinct(), "ngram-lists")
 
     def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Links between members of each list; for parts of a long list also a row for each group, to compare with other parts."""
         for batch in batches:
-            edges = []
-            for members in batch.column(0).to_pylist():
-                counts = [np.frombuffer(m["spread"], np.uint8).astype(np.int64) for m in members]
-                sizes, left, reached = np.array([c.sum() for c in counts]), np.arange(len(members)), []
-                while len(left):
-                    if not reached:
-                        reached, left = [int(left[0])], left[1:]
-                        continue
-                    at = reached.pop()
-                    # Sets of very different size are never similar; the rest have nearly the same number of bins.
-                    hit = linked(sizes[left], np.minimum(sizes[left], sizes[at]), sizes[at], num, den)
-                    if hit.any():
-                        near = [counts[i] for i in left[hit]]
-                        bins = min(len(counts[at]), *map(len, near))
-                        most = np.minimum([folded(c, bins) for c in near], folded(counts[at], bins)).sum(axis=1)
-                        hit[hit] = linked(sizes[left[hit]], most, sizes[at], num, den)
-                    edges += [(members[at]["content"], members[i]["content"]) for i in left[hit]]
-                    reached += left[hit].tolist()
-                    left = left[~hit]
-            yield pa.RecordBatch.from_arrays([pa.array([e[i] for e in edges], pa.int64()) for i in (0, 1)], ["a", "b"])
+            found = []
+            for signature, members in zip(*(c.to_pylist() for c in batch.columns)):
+                counts = [np.frombuffer(m["spread"], np.uint8 if m["low"] is None else np.int32) for m in members]
+                low, high = (np.array([int(c.sum()) if m[side] is None else m[side] for c, m in zip(counts, members)])
+                             for side in ("low", "high"))
+                links, group = early_links(counts, low, high, num, den)
+                found += [(members[a]["content"], members[b]["content"], None, None, None, None) for a, b in links]
+                if signature is None:
+                    continue
+                order = np.argsort(group, kind="stable")
+                for rows in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
+                    bins = min(len(counts[i]) for i in rows)
+                    highest = np.max([folded(counts[i], bins) for i in rows], axis=0)
+                    found.append((members[rows[0]]["content"], None, signature, int(low[rows].min()), int(high[rows].max()),
+                                  highest.tobytes()))
+            types = [*[pa.int64()] * 5, pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], t) for i, t in enumerate(types)],
+                                             ["a", "b", "long", "low", "high", "spread"])
 
     contents = digests.where("content is not null").groupBy("content").agg(
         F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("spread").alias("spread"),
         F.count(F.lit(1)).alias("copies"))
-    gathered = (lists.where("not long").select(F.xxhash64("members").alias("list"), F.explode("members").alias("content"))
-                .join(contents.select("content", "spread"), "content")
-                .groupBy("list").agg(F.collect_list(F.struct("content", "spread")).alias("members")))
-    # Members of long lists can't all be compared here, so all stay candidates of each other.
-    across = lists.where("long").select(F.explode("members").alias("a"), F.col("members")[0].alias("b")).where("a <> b")
-    candidates = linked_groups(
-        gathered.select("members").mapInArrow(possible, "a long, b long").unionByName(across), "ngram-candidates")
+    compared = "a long, b long, long long, low long, high long, spread binary"
+    whole = F.lit(None).cast("long")
+    gathered = (lists.select("long", F.xxhash64("members").alias("list"), F.explode("members").alias("content"))
+                .join(contents.select("content", "spread"), "content").groupBy("long", "list")
+                .agg(F.collect_list(F.struct("content", "spread", whole.alias("low"), whole.alias("high"))).alias("members")))
+    inside = written(gathered.select("long", "members").mapInArrow(possible, compared), "ngram-possible")
+    # Groups from the parts of a long list meet those of about their size.  Sizes of similar sets are in the same band
+    # or in neighbouring ones.  If a band has many groups, every two tiles of it meet.
+    width = math.log(max(den / num, 1.01)) * (1 + 1e-9)
+    bands = inside.where("long is not null").withColumn("band", F.explode(F.sequence(
+        F.floor(F.log("low") / width), F.floor(F.log("high") / width) + 1)))
+    counted = bands.groupBy("long", "band").agg(F.count(F.lit(1)).alias("groups")).where("groups > 1")
+    bands = bands.join(counted.select("long", "band", F.ceil(F.col("groups") / LIST_MEMBERS).alias("tiles")), ["long", "band"])
+    bands = bands.withColumns({"tile": F.pmod(F.xxhash64("a"), "tiles"), "other": F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))})
+    across = (bands.groupBy("long", "band", F.least("tile", "other").alias("one"), F.greatest("tile", "other").alias("two"))
+              .agg(F.collect_list(F.struct(F.col("a").alias("content"), "spread", "low", "high")).alias("members"))
+              .select(whole.alias("long"), "members").mapInArrow(possible, compared))
+    candidates = linked_groups(inside.where("b is not null").select("a", "b").unionByName(across.select("a", "b")), "ngram-candidates")
 
     # Groups too large for one task are cut into tiles, and every two tiles meet in a task.
     members = candidates.withColumnRenamed("node", "content").join(contents.drop("spread"), "content")

@@ -21,7 +21,7 @@ def test_groups_equal_those_of_all_pairs(spark, docs, monkeypatch, list_members)
     made_up += [" ".join(f"t{j if rng.random() > 0.03 else rng.randint(50, 99)}" for j in range(40)) for _ in range(60)]
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(made_up)], "doc_id long, text string").unionByName(
         docs.select((F.col("doc_id") + 1000).alias("doc_id"), "text"))
-    for size, num in ((2, 60), (4, 85)):
+    for size, num in ((2, 60), (4, 85), (1, 50), (2, 30)):
         texts = {r.doc_id: (r.text or "").lower().split() for r in rows.collect()}
         sets = {k: {tuple(w[i:i + size]) for i in range(max(1, len(w) - size + 1))} if w else set() for k, w in texts.items()}
         group = {k: k for k in sets}
@@ -51,6 +51,28 @@ def test_links_equal_those_of_all_pairs(spark, monkeypatch, tile_texts):
     assert {r.doc_id: r.n_links for r in ngram_join.similar_documents(rows, 2, 80, 100).collect()} == want
 
 
+def test_unrelated_texts_with_frequent_runs_stay_apart(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "FREQUENT_TOKENS", 30)
+    monkeypatch.setattr(ngram_join, "LIST_MEMBERS", 16)
+    candidates = []
+
+    def recorded(edges, purpose):
+        groups = linked_groups(edges, purpose)
+        if purpose == "ngram-candidates":
+            candidates.extend(r["count"] for r in groups.groupBy("group").count().collect())
+        return groups
+
+    monkeypatch.setattr(ngram_join, "linked_groups", recorded)
+    rng = random.Random(4)
+    # Made-up texts that share many frequent words but few of their words, and one group of near copies.
+    texts = [" ".join([f"common{rng.randint(0, 99)}" for _ in range(40)] + [f"own{i}-{j}" for j in range(80)]) for i in range(900)]
+    texts += [" ".join(f"t{j}" if rng.random() > 0.01 else "x" for j in range(90)) for _ in range(100)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in ngram_join.similar_documents(rows, 1, 80, 100).collect()}
+    assert all(found[i] == (i if i < 900 else 900) for i in range(1000))
+    assert sorted(candidates)[-1] <= 100 and sum(candidates) < 150
+
+
 def test_frequent_tokens_share_a_signature():
     rng = np.random.default_rng(3)
     for _ in range(300):
