@@ -67,11 +67,16 @@ def content_key(tokens: np.ndarray) -> int:
 
 
 def spread(tokens: np.ndarray) -> np.ndarray:
-    """How many tokens fall in each bin; two to four tokens a bin, as fuller bins look alike in unrelated sets."""
+    """How many tokens fall in each bin, two bins a byte; two to four tokens a bin, as fuller bins look alike in unrelated sets."""
     bins = 1 << max(5, int(len(tokens) // 4).bit_length())
-    while (counts := np.bincount((tokens & np.uint64(bins - 1)).astype(np.int64), minlength=bins)).max() > 255:
+    while (counts := np.bincount((tokens & np.uint64(bins - 1)).astype(np.int64), minlength=bins)).max() > 15:
         bins *= 2
-    return counts.astype(np.uint8)
+    return (counts[:bins // 2] | counts[bins // 2:] << 4).astype(np.uint8)
+
+
+def unpacked(packed: bytes) -> np.ndarray:
+    pairs = np.frombuffer(packed, np.uint8)
+    return np.concatenate([pairs & 15, pairs >> 4])
 
 
 def folded(counts: np.ndarray, bins: int) -> np.ndarray:
@@ -294,7 +299,7 @@ def similar_documents(docs: DataFrame, size: int = 5, num: int = 80, den: int =
         for batch in batches:
             found = []
             for signature, members in zip(*(c.to_pylist() for c in batch.columns)):
-                counts = [np.frombuffer(m["spread"], np.uint8 if m["low"] is None else np.int32) for m in members]
+                counts = [unpacked(m["spread"]) if m["low"] is None else np.frombuffer(m["spread"], np.int32) for m in members]
                 low, high = (np.array([int(c.sum()) if m[side] is None else m[side] for c, m in zip(counts, members)])
                              for side in ("low", "high"))
                 links, group = early_links(counts, low, high, num, den)

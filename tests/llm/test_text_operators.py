@@ -73,6 +73,14 @@ def test_unrelated_texts_with_frequent_runs_stay_apart(spark, monkeypatch):
     assert sorted(candidates)[-1] <= 100 and sum(candidates) < 150
 
 
+def test_bins_hold_every_token():
+    rng = np.random.default_rng(9)
+    for n in (1, 40, 3000):
+        tokens = np.unique(rng.integers(0, 2**63, n).astype(np.uint64))
+        counts = ngram_join.unpacked(ngram_join.spread(tokens).tobytes())
+        assert counts.tolist() == np.bincount((tokens % np.uint64(len(counts))).astype(int), minlength=len(counts)).tolist()
+
+
 def test_frequent_tokens_share_a_signature():
     rng = np.random.default_rng(3)
     for _ in range(300):
