@@ -24,12 +24,14 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from heatwave.session import tasks_for
+
 # Most records per scan block.  A block is the unit one task sorts, so it
 # bounds the work of a hot key; the per-block summary table stays small.
 DEFAULT_BLOCK_ROWS = 1 << 20
-# Smaller inputs are still cut into about this many blocks per shuffle
-# partition, so the scan uses every core.
-BLOCKS_PER_PARTITION = 4
+# Inputs are cut into about this many blocks per task of the shuffle, so the
+# scan uses every core and no task gets many more records than others.
+BLOCKS_PER_TASK = 4
 MIN_BLOCK_ROWS = 1024
 # Parts of the ids whose density is compared to size the blocks.
 DENSITY_PARTS = 64
@@ -59,16 +61,15 @@ def block_span(ids: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> int:
     width, so far outliers and wide gaps make no block larger.
 
     ``ids`` needs only a ``line_id`` column (the raw feed is enough, so the
-    sizing job reads one column and parses nothing).  Inputs too small to
-    fill the shuffle partitions get smaller blocks, never fewer than
-    ``MIN_BLOCK_ROWS`` records, so the scan uses every core.
+    sizing job reads one column and parses nothing).  Blocks hold fewer than
+    ``block_rows`` where every task can have several, but never fewer than
+    ``MIN_BLOCK_ROWS`` records.
     """
     shares = [i / DENSITY_PARTS for i in range(DENSITY_PARTS + 1)]
     stats = ids.agg(F.percentile_approx("line_id", shares).alias("cuts"), F.count(F.lit(1)).alias("n")).first()
     if stats is None or not stats["n"]:
         return 1
-    partitions = int(ids.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    spread = math.ceil(stats["n"] / (partitions * BLOCKS_PER_PARTITION))
+    spread = math.ceil(stats["n"] / (tasks_for(ids) * BLOCKS_PER_TASK))
     rows = min(block_rows, max(MIN_BLOCK_ROWS, spread))
     narrowest = min(high - low for low, high in zip(stats["cuts"], stats["cuts"][1:]))
     # Line ids are whole numbers, so a range as wide as ``rows`` never holds more lines.
@@ -91,16 +92,17 @@ def prior_newest(
     ``line_id``) sizes the blocks cheaply; it defaults to ``recs``.
 
     Plan: blocks are consecutive line_id ranges.  One shuffle on
-    (keys, block); a running max inside each block; the per-(key, block)
+    (keys, block), over as many tasks as the records need; a running max inside each block; the per-(key, block)
     maxima are aggregated from the same partitioning, and their exclusive
     prefix max over earlier blocks (a small table, broadcast when its
     measured size allows) is joined back on (keys, block).
     """
     part = [*keys, "block"]
-    span = block_span(ids if ids is not None else recs, block_rows)
+    ids = recs if ids is None else ids
+    span = block_span(ids, block_rows)
     blocked = recs.withColumn("block", F.floor(F.col("line_id") / F.lit(span)).cast("long"))
     # Copies share (keys, block), so the distinct runs inside the partitioning.
-    unique = blocked.repartition(*[F.col(c) for c in part]).distinct()
+    unique = blocked.repartition(tasks_for(ids), *part).distinct()
     rank = newest_rank(F.col("ts"), F.col("line_id"), F.col("record_no"), F.col("temperature"))
     in_block = Window.partitionBy(*part).orderBy("line_id", "record_no").rowsBetween(
         Window.unboundedPreceding, -1

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from heatwave.operators import merges
+from heatwave.operators import merges, readings
 
 BASE = dt.datetime(2024, 1, 1, 10, 0, 0, tzinfo=dt.timezone.utc)
 SCHEMA = "line_id BIGINT, record_no INT, city STRING, ts TIMESTAMP, temperature INT"
@@ -158,3 +158,12 @@ def test_scan_blocks_stay_small_with_outliers_and_gaps(spark):
         blocks = [r["count"] for r in ids.groupBy((ids.line_id / span).cast("long")).count().collect()]
         assert max(blocks) <= 2 * 2048
         assert len(blocks) <= n / 1024 + 10
+
+
+def test_shuffles_get_more_tasks_as_rows_grow(spark, monkeypatch):
+    monkeypatch.setattr("heatwave.session.TASK_ROWS", 100)
+    feed = spark.range(5000).selectExpr("id as line_id", "'x' as value")
+    assert readings.deliveries(feed).rdd.getNumPartitions() == 50
+    rows = readings_df(spark, [(i, 1, "A", i, 1) for i in range(3000)])
+    accepted = merges.accepted_readings(rows)
+    assert accepted.rdd.getNumPartitions() == 30 and accepted.count() == 3000
