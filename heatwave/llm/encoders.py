@@ -1,8 +1,8 @@
 """Exact token ids and token counts of whole texts at the cost of their distinct words.
 
 Tokenizers never merge across the start of a white-space run, so a text can be
-cut there and each piece encoded by itself.  Pieces repeat, so their encoding is
-kept in the worker.  The tokenizer library encodes every piece it has not seen,
+cut there and each piece encoded by itself.  Pieces repeat, so those of many texts are
+reduced to distinct ones first, and their encoding is kept in the worker.  The tokenizer library encodes every piece it has not seen,
 many in one call; texts that it could read differently are encoded whole.
 """
 
@@ -15,13 +15,14 @@ from itertools import filterfalse
 
 # White space as Unicode defines it.  Python's own class also has U+001C to U+001F.
 SPACE = "\t-\r \x85\xa0  -     　"
-CUT_BEFORE_SPACE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 # Letters that stay letters in lower case and composed form.  A word of them also ends before ASCII punctuation.
 LETTERS, PUNCTUATION = "A-Za-zÀ-ÖØ-öø-įı-ɏЀ-ҁҊ-ԯ一-鿼", r"!-/:-@\[-`{-~"
 WORD = re.compile(f"[{SPACE}]*[{LETTERS}]+")
-CUT_AFTER_LETTERS = re.compile(f"[{SPACE}]*(?:[{LETTERS}]++(?=[{SPACE}{PUNCTUATION}]|\\Z)|[^{SPACE}]+)|[{SPACE}]+")
+AFTER_LETTERS = f"([{LETTERS}])([{PUNCTUATION}])"
 # Stands between words that are encoded in one text, so many of them.
 BETWEEN, JOINED_WORDS = "\0", 1000
+# Marks where texts are cut: before a space or a line break, unless more white space comes before, and after letters.
+MARK, MARK_IN_SPACE = "\1", f"([{SPACE}])\1"
 # Most pieces a worker remembers at a time (about 100 MB).
 MEMORY = 400_000
 # Characters taken from the input at a time, so one call never holds a whole batch's pieces.
@@ -79,14 +80,13 @@ class IdEncoder:
         if '"ByteLevel"' not in splitter or '"add_prefix_space": true' in splitter:
             raise ValueError("only byte-level tokenizers without a prefix space can be cut at white space")
         # Where runs of letters are tokens of their own, words can also be cut from punctuation.
-        letters = '"use_regex": true' in splitter or "p{L}" in splitter
-        self.cut = CUT_AFTER_LETTERS if letters else CUT_BEFORE_SPACE
+        self.ends_letters = '"use_regex": true' in splitter or "p{L}" in splitter
         special = [re.escape(x["content"]) for x in spec["added_tokens"]]
         # Added tokens may hold or swallow white space.
         self.whole = re.compile("|".join(special) or r"(?!)")
         # Words can be encoded in one text if a character between them always stays one id.
         between, one, two, three = self._bytes([BETWEEN, f"ab{BETWEEN}ab{BETWEEN} ab{BETWEEN}", "ab", " ab"])
-        self.between = between if letters and len(between) == width and one == between.join([two, two, three, b""]) else None
+        self.between = between if self.ends_letters and len(between) == width and one == between.join([two, two, three, b""]) else None
 
     def _bytes(self, texts: list[str]) -> list[bytes]:
         import numpy as np
@@ -107,21 +107,39 @@ class IdEncoder:
         others = list(filterfalse(WORD.fullmatch, pieces)) if self.between else pieces
         yield from zip(others, self._bytes(others))
 
-    def _learn(self, texts: list[list[str]]) -> None:
-        missing: set[str] = set()
-        for pieces in texts:
-            missing.update(filterfalse(self.young.__contains__, pieces))
-        if len(self.young) + len(missing) > MEMORY:
-            self.young, self.old, missing = {}, self.young, set().union(*texts)
-        again = missing.intersection(self.old)
+    def _learn(self, pieces: list[str]) -> None:
+        new = list(filterfalse(self.young.__contains__, pieces))
+        if len(self.young) + len(new) > MEMORY:
+            self.young, self.old, new = {}, self.young, pieces
+        again = list(filter(self.old.__contains__, new))
         self.young.update(zip(again, map(self.old.__getitem__, again)))
-        self.young.update(self._encode_pieces(list(missing - again)))
+        self.young.update(self._encode_pieces(list(filterfalse(self.young.__contains__, new))))
+
+    def _join_pieces(self, texts: list[str]) -> list[bytes]:
+        """Ids of texts without marks or special tokens: each distinct piece is looked up once for all of them."""
+        import numpy as np
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        marked = pa.array(texts, pa.large_string())
+        for space in " \n":
+            marked = pc.replace_substring(marked, space, MARK + space)
+        if self.ends_letters:
+            marked = pc.replace_substring_regex(marked, AFTER_LETTERS, rf"\1{MARK}\2")
+        pieces = pc.split_pattern(pc.replace_substring_regex(marked, MARK_IN_SPACE, r"\1"), MARK)
+        places = pieces.values.dictionary_encode()
+        distinct = places.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn(distinct)
+        ids = pa.array(list(map(self.young.__getitem__, distinct)), pa.large_binary()).take(places.indices)
+        _, ends, data = ids.buffers()
+        cuts = np.frombuffer(ends, "<i8")[pieces.offsets.to_numpy()].tolist()
+        data = memoryview(data or b"")
+        return [bytes(data[low:high]) for low, high in zip(cuts, cuts[1:])]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [None if self.whole.search(t) else self.cut.findall(t) for t in texts]
-        self._learn([c for c in cut if c])
-        of = self.young.__getitem__
-        return [self._bytes([t])[0] if c is None else b"".join(map(of, c)) for t, c in zip(texts, cut)]
+        whole = [MARK in t or self.whole.search(t) is not None for t in texts]
+        joined = iter(self._join_pieces([t for t, w in zip(texts, whole) if not w]))
+        return [self._bytes([t])[0] if w else next(joined) for t, w in zip(texts, whole)]
 
 
 class PieceCounter(_Memory):

@@ -158,6 +158,16 @@ def test_pieces_encode_as_whole_texts(tokenizers_dir, name, texts):
     assert [np.frombuffer(x, "<u4").tolist() for x in found] == [x.ids for x in whole]
 
 
+def test_words_of_many_texts_are_looked_up_once(tokenizers_dir, monkeypatch):
+    encoder, looked_up = encoders.IdEncoder(f"{tokenizers_dir}/byte_bpe_50k.json", 2), []
+    learn = encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda pieces: (looked_up.extend(pieces), learn(pieces)))
+    found = encoder.encode(["one two, one  two\nthree"] * 500 + ["<|endoftext|>"])
+    assert sorted(looked_up) == ["\nthree", "  two", " one", " two", ",", "one"]
+    assert len(set(found[:500])) == 1 and len(found) == 501
+    assert encoder.encode([]) == [] and len(encoder.encode(["<|endoftext|>"])[0]) == 2 and encoder.encode(["", ""]) == [b"", b""]
+
+
 def test_token_counts(tokenizers_dir, docs, texts):
     import sentencepiece
 
