@@ -26,7 +26,7 @@ MARK, MARK_IN_SPACE = "\1", f"([{SPACE}])\1"
 # Most pieces a worker remembers at a time (about 100 MB).
 MEMORY = 400_000
 # Characters taken from the input at a time, so one call never holds a whole batch's pieces.
-STEP_CHARS = 4_000_000
+STEP_CHARS = 2_000_000
 
 
 def steps(texts: Iterable[str | None]) -> Iterator[list[str]]:
@@ -137,6 +137,10 @@ class IdEncoder:
         return [bytes(data[low:high]) for low, high in zip(cuts, cuts[1:])]
 
     def encode(self, texts: list[str]) -> list[bytes]:
+        import pyarrow as pa
+
+        # Arrow keeps freed memory for itself, also that of a worker's earlier tasks.
+        pa.default_memory_pool().release_unused()
         whole = [MARK in t or self.whole.search(t) is not None for t in texts]
         joined = iter(self._join_pieces([t for t, w in zip(texts, whole) if not w]))
         return [self._bytes([t])[0] if w else next(joined) for t, w in zip(texts, whole)]

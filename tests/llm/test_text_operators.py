@@ -158,6 +158,11 @@ def test_pieces_encode_as_whole_texts(tokenizers_dir, name, texts):
     assert [np.frombuffer(x, "<u4").tolist() for x in found] == [x.ids for x in whole]
 
 
+def test_a_step_holds_little_more_than_one_long_text():
+    taken = list(encoders.steps(["a" * 1_000_000, None, "b" * 1_000_000, "c" * 1_000_000, "d"]))
+    assert [[len(t) for t in part] for part in taken] == [[1_000_000, 0, 1_000_000], [1_000_000, 1]]
+
+
 def test_words_of_many_texts_are_looked_up_once(tokenizers_dir, monkeypatch):
     encoder, looked_up = encoders.IdEncoder(f"{tokenizers_dir}/byte_bpe_50k.json", 2), []
     learn = encoder._learn
