@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from heatwave.operators import merges, readings
+from heatwave.session import tasks_for
 from heatwave.sources.tables import KEYED_TABLE_SCHEMA
 from heatwave.streaming.sinks import KeyedTables, read_batches, write_batch
 
@@ -20,16 +21,31 @@ ALERT_SCHEMA = "city STRING, started_at TIMESTAMP, ended_at TIMESTAMP, n BIGINT,
 ALERT_COLUMNS = ["city", "started_at", "ended_at", "n", "peak_temperature"]
 
 
+def numbered_spells(accepted: DataFrame, limit: int = merges.HOT_LIMIT) -> DataFrame:
+    """``accepted`` readings with ``spell``, how many of their city's earlier ones don't pass ``limit``.
+
+    A reading at the limit or below ends the spell before it, so both have the same number.  Cities are counted
+    day by day, so that no task holds a city's whole history.  Later readings that follow another such reading
+    neither belong to a spell nor end one, and are left out.
+    """
+    cold, day = F.col("temperature") <= limit, ["city", "_day"]
+    rows = accepted.select("city", "ts", "temperature", F.date_trunc("day", "ts").alias("_day")).repartition(tasks_for(accepted), *day)
+    in_order = Window.partitionBy(*day).orderBy("ts")
+    earlier_days = Window.partitionBy("city").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy(*day).agg(F.count_if(cold).alias("_cold")).select(*day, F.coalesce(F.sum("_cold").over(earlier_days), F.lit(0)).alias("_before"))
+    in_day = F.coalesce(F.sum(cold.cast("long")).over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    placed = rows.select("*", in_day.alias("_in_day"), F.lag(cold).over(in_order).alias("_after_cold")).join(days, day, "left")
+    spells = placed.withColumn("spell", F.col("_before") + F.col("_in_day"))
+    return spells.where(~cold | (F.col("spell") == 0) | ~F.coalesce("_after_cold", F.lit(False))).select("city", "ts", "temperature", "spell")
+
+
 def continued_alerts(open_alerts: DataFrame, accepted: DataFrame, limit: int = merges.HOT_LIMIT) -> DataFrame:
     """Alerts after ``accepted`` readings (``city``, ``ts``, ``temperature``), with those open before them.
 
     An alert without ``ended_at`` still lasts.  Adds ``changed``, whether the readings opened,
     prolonged or ended it.
     """
-    hot = F.col("temperature") > limit
-    earlier = Window.partitionBy("city").orderBy("ts").rowsBetween(Window.unboundedPreceding, -1)
-    # A reading at the limit or below ends the spell before it, so both have seen equally many such readings.
-    spells = accepted.withColumn("spell", F.coalesce(F.sum((~hot).cast("long")).over(earlier), F.lit(0)))
+    hot, spells = F.col("temperature") > limit, numbered_spells(accepted, limit)
     found = spells.groupBy("city", "spell").agg(
         F.min(F.when(hot, F.col("ts"))).alias("started_at"), F.min(F.when(~hot, F.col("ts"))).alias("ended_at"),
         F.count_if(hot).alias("n"), F.max(F.when(hot, F.col("temperature"))).alias("peak_temperature"), F.lit(True).alias("changed"))
@@ -58,7 +74,7 @@ def start_hot_alerts(stream: DataFrame, folder: str, checkpoint: str, trigger: d
     def emit(batch: DataFrame, batch_id: int) -> None:
         before = tables.read(before=batch_id)
         valid = readings.valid_records(readings.explode_records(batch, keep=())).drop("record").persist()
-        accepted = merges.accepted_against(before["parent"], valid)
+        accepted = merges.accepted_against(before["parent"], valid).persist()
         alerts = continued_alerts(before["open"], accepted, limit).persist()
         if show_rows:
             alerts.where("changed").select(*ALERT_COLUMNS).orderBy("city", "started_at").show(show_rows, truncate=False)
@@ -66,6 +82,7 @@ def start_hot_alerts(stream: DataFrame, folder: str, checkpoint: str, trigger: d
         tables.write(batch_id, {"parent": merges.upsert(before["parent"], valid),
                                 "open": alerts.where("ended_at is null").select(*ALERT_COLUMNS)})
         alerts.unpersist()
+        accepted.unpersist()
         valid.unpersist()
 
     return stream.writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint).trigger(**trigger).start()

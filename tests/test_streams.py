@@ -493,3 +493,23 @@ def test_missing_readings_repair_the_archive(spark):
                      ("", False): (1, 0, 1, 0), (None, False): (0, 1, 0, 1)}
     repaired = reconciliation.compared(feed, archived.unionByName(reconciliation.missing_readings(counts)))
     assert repaired.where("feed_rows > archived_rows").count() == 0
+
+
+def test_spells_are_numbered_day_by_day(spark, monkeypatch):
+    monkeypatch.setattr("heatwave.session.TASK_ROWS", 20)
+    start = dt.datetime(2024, 3, 1)
+    # One city, a reading every hour; each fifth and sixth is hot.
+    rows = [("A", start + dt.timedelta(hours=i), 45 if i % 6 > 3 else 20) for i in range(240)]
+    found = alerts.numbered_spells(spark.createDataFrame(rows, "city STRING, ts TIMESTAMP, temperature INT"))
+    assert found.rdd.getNumPartitions() == 12
+    cold = 0
+    want = {}
+    for _, ts, temperature in rows:
+        want[ts] = cold
+        cold += temperature <= 40
+    got = {r.ts: (r.temperature, r.spell) for r in found.collect()}
+    assert all(want[ts] == spell for ts, (_, spell) in got.items())
+    # All hot readings stay, and what ends each of their spells.
+    assert sum(t > 40 for t, _ in got.values()) == 80
+    assert {ts + dt.timedelta(hours=1) for ts, (t, _) in got.items() if t > 40} - {rows[-1][1] + dt.timedelta(hours=1)} <= set(got)
+    assert len(got) < 140
