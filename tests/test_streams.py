@@ -513,3 +513,11 @@ def test_spells_are_numbered_day_by_day(spark, monkeypatch):
     assert sum(t > 40 for t, _ in got.values()) == 80
     assert {ts + dt.timedelta(hours=1) for ts, (t, _) in got.items() if t > 40} - {rows[-1][1] + dt.timedelta(hours=1)} <= set(got)
     assert len(got) < 140
+
+
+def test_archive_is_compared_by_more_tasks_as_rows_grow(spark, monkeypatch):
+    monkeypatch.setattr("heatwave.session.TASK_ROWS", 100)
+    reading = spark.range(3000).selectExpr("timestamp_seconds(id) as ts", "'Oslo' as city", "1 as temperature")
+    counts = reconciliation.compared(reading, reading.limit(1000))
+    assert counts.rdd.getNumPartitions() == 40
+    assert counts.where("feed_rows > archived_rows").count() == 2000
