@@ -235,20 +235,20 @@ def upsert(stored: DataFrame, valid: DataFrame) -> DataFrame:
 
 
 def accepted_against(
-    stored: DataFrame, valid: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS, ids: DataFrame | None = None
+    stored: DataFrame, valid: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS, ids: DataFrame | None = None, payload: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Readings accepted by an upsert into ``stored``: newer than the stored date
+    """Readings accepted by an upsert into ``stored``, with their ``payload`` columns: newer than the stored date
     and than every earlier reading of the key.  The stored table holds one row
     per key; it is joined on the key, so Spark broadcasts it only when its
     measured size allows."""
-    scanned = prior_newest(_scan_input(valid), ["city"], block_rows, ids)
+    scanned = prior_newest(_scan_input(valid, payload), ["city"], block_rows, ids)
     stored_dates = stored.select("city", F.col("date").alias("stored_date"), F.lit(True).alias("stored"))
     joined = scanned.join(stored_dates, on="city", how="left")
     beats_stored = F.col("stored").isNull() | (
         F.col("stored_date").isNotNull() & (F.col("ts") > F.col("stored_date"))
     )
     beats_prior = F.col("prior").isNull() | (F.col("ts") > F.col("prior.ts"))
-    return joined.where(beats_stored & beats_prior).select("line_id", "record_no", "city", "ts", "temperature")
+    return joined.where(beats_stored & beats_prior).select("line_id", "record_no", "city", "ts", "temperature", *payload)
 
 
 def hot_child(accepted: DataFrame, limit: int = HOT_LIMIT) -> DataFrame:

@@ -43,7 +43,7 @@ def numbered_lines(batch: DataFrame, taken: int = 0) -> DataFrame:
     lines = lambda window: F.coalesce(F.sum("_lines").over(window), F.lit(0))
     splits = splits.select(*keys, "_first", lines(earlier).alias("_before"), lines(in_file).alias("_in_file"))
     place = F.col("_place") - F.col("_first") + 1
-    return rows.join(splits, keys).select(
+    return rows.join(F.broadcast(splits), keys).select(
         "file_name", "record", (F.col("_in_file") + place).alias("line_no"), (F.lit(taken) + F.col("_before") + place).alias("line_id"))
 
 
@@ -71,7 +71,7 @@ def start_text_feed_merge(stream: DataFrame, tables: KeyedTables, checkpoint: st
         valid = recs.where("reason is null")
         parent, child = merges.cascade(before["parent"], before["child"], valid)
         # A city's accepted readings differ in time, so city and time say which line a stored row came from.
-        accepted = merges.accepted_against(before["parent"], valid).join(valid.select("line_id", "file_name", "line_no"), "line_id")
+        accepted = merges.accepted_against(before["parent"], valid, payload=("file_name", "line_no"))
         sources = before["sources"].unionByName(accepted.select("city", F.col("ts").alias("date"), "file_name", "line_no"))
         stored = parent.select("city", "date").unionByName(child.select("city", "date")).distinct()
         lines = recs.agg(F.max("line_id")).first()[0] or taken

@@ -167,3 +167,9 @@ def test_shuffles_get_more_tasks_as_rows_grow(spark, monkeypatch):
     rows = readings_df(spark, [(i, 1, "A", i, 1) for i in range(3000)])
     accepted = merges.accepted_readings(rows)
     assert accepted.rdd.getNumPartitions() == 30 and accepted.count() == 3000
+
+
+def test_accepted_readings_carry_their_payload(spark):
+    rows = readings_df(spark, [(1, 1, "A", 5, 1), (2, 1, "A", 4, 2), (3, 1, "A", 6, 3)]).selectExpr("*", "concat('file-', line_id) as file_name")
+    found = merges.accepted_against(keyed_df(spark, {"A": (4, 10)}), rows, payload=("file_name",)).collect()
+    assert sorted((r.line_id, r.file_name) for r in found) == [(1, "file-1"), (3, "file-3")]
