bare_lines_db_stream: read the lines of a batch once

Symptom: the merge of text files read every file twice and searched three times for the readings that the city table accepts.
Evidence: over 5.6 million lines, 33.8 million rows read, 1223 MB shuffled, 1.05 GB of disk, 236 CPU seconds; four of the six reads lay out the files.
Fix: lines are typed and kept once, and numbered from the small table of file splits; accepted readings are found once, with the number of their split instead of its file name, and serve the city table, the hot table and the sources.
Effect: at 1 GB of input CPU 3191 -> 2077 s, shuffle 9.48 -> 4.29 GB, spill 0.00 -> 0.00 GB, read 57.60 -> 22.66 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 15538 -> 8552 s, shuffle 50.93 -> 24.14 GB, spill 5.36 -> 0.00 GB, read 253.66 -> 101.71 GB, longest task 33 -> 34 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 3181 -> 2099 s, shuffle 9.48 -> 4.29 GB, spill 0.00 -> 0.00 GB, read 57.60 -> 22.66 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -264,6 +264,7 @@ def cascade(
     limit: int = HOT_LIMIT,
     block_rows: int = DEFAULT_BLOCK_ROWS,
     ids: DataFrame | None = None,
+    accepted: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Upsert readings into ``parent`` and cascade accepted hot readings into ``child``.
 
@@ -271,8 +272,12 @@ def cascade(
     ``limit`` and the accepted readings above ``limit``; the greatest date
     wins, ties going to the stored child, then the stored parent, then the
     earliest arrival.  A city that cools keeps its child row.
+
+    A caller that has the readings ``accepted_against`` the parent gives them as
+    ``accepted``, so that they are not searched for again; they are then enough as ``valid`` too.
     """
-    accepted = accepted_against(parent, valid, block_rows, ids)
+    if accepted is None:
+        accepted = accepted_against(parent, valid, block_rows, ids)
     new_parent = upsert(parent, valid)
     cands = (
         _stored_candidates(child, 2)

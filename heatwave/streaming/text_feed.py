@@ -19,6 +19,8 @@ from heatwave.sources.tables import BYTES_PER_TRIGGER, KEYED_TABLE_SCHEMA
 from heatwave.streaming.sinks import KeyedTables, write_batch
 
 SOURCE_SCHEMA = "city STRING, date TIMESTAMP, file_name STRING, line_no BIGINT"
+# What tells the splits of a batch apart, in the order in which their lines are numbered.
+SPLIT_KEYS = ["file_time", "file_name", "split"]
 
 
 def stream_text_feed(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
@@ -29,32 +31,36 @@ def stream_text_feed(spark: SparkSession, folder: str, max_files: int | None = N
                        F.col("_metadata.file_block_start").alias("split"), F.col("value").alias("record"))
 
 
-def numbered_lines(batch: DataFrame, taken: int = 0) -> DataFrame:
-    """Adds ``line_no``, a line's place in its file, and ``line_id``, its number after ``taken`` earlier lines; both from 1.
+def typed_lines(batch: DataFrame) -> DataFrame:
+    """Each line as one record, typed permissively, with the first failing check as ``reason`` and its ``place`` among the lines read.
 
     ``batch`` must come straight from the files, so that lines of a split still follow each other.
     """
-    keys = ["file_time", "file_name", "split"]
-    rows = batch.withColumn("_place", F.monotonically_increasing_id())
-    splits = rows.groupBy(*keys).agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_lines"))
-    # One row for each split: the limit of a micro-batch bounds them.
-    earlier = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
-    in_file = Window.partitionBy(*keys[:2]).orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    lines = lambda window: F.coalesce(F.sum("_lines").over(window), F.lit(0))
-    splits = splits.select(*keys, "_first", lines(earlier).alias("_before"), lines(in_file).alias("_in_file"))
-    place = F.col("_place") - F.col("_first") + 1
-    return rows.join(F.broadcast(splits), keys).select(
-        "file_name", "record", (F.col("_in_file") + place).alias("line_no"), (F.lit(taken) + F.col("_before") + place).alias("line_id"))
-
-
-def typed_lines(lines: DataFrame) -> DataFrame:
-    """Each line as one record, typed permissively, with the first failing check as ``reason``."""
+    rows = batch.withColumn("place", F.monotonically_increasing_id())
     fields = F.split(F.col("record"), ",", -1)
-    typed = lines.select("line_id", F.lit(1).alias("record_no"), "file_name", "line_no",
-                         F.inline(F.array(wire.typed_record(F.col("record"), fields))))
+    typed = rows.select(*SPLIT_KEYS, "place", F.inline(F.array(wire.typed_record(F.col("record"), fields))))
     return readings.with_reason(typed)
 
 
+def file_splits(lines: DataFrame) -> DataFrame:
+    """One row for each split that ``lines`` were read in: its number ``source``, the place of its first line, how many
+    lines it has, and how many the splits before it have, in its file and in all files."""
+    splits = lines.groupBy(*SPLIT_KEYS).agg(F.min("place").alias("first_place"), F.count(F.lit(1)).alias("lines"))
+    # The limit of a micro-batch bounds the splits.
+    in_order = Window.orderBy(*SPLIT_KEYS)
+    in_file = Window.partitionBy(*SPLIT_KEYS[:2]).orderBy("split")
+    before = lambda window: F.coalesce(F.sum("lines").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return splits.select("*", F.row_number().over(in_order).alias("source"), before(in_order).alias("before"), before(in_file).alias("before_in_file"))
+
+
+def numbered_lines(lines: DataFrame, splits: DataFrame, taken: int = 0) -> DataFrame:
+    """Adds ``line_no``, a line's place in its file, and ``line_id``, its number after ``taken`` earlier lines; both from 1."""
+    in_split = F.col("place") - F.col("first_place") + 1
+    return lines.join(F.broadcast(splits), SPLIT_KEYS).select(
+        (F.lit(taken) + F.col("before") + in_split).alias("line_id"), F.lit(1).alias("record_no"), "file_name", "source",
+        (F.col("before_in_file") + in_split).alias("line_no"), "record", "ts", "city", "temperature", "reason")
+
+
 def text_feed_tables(spark: SparkSession, root: str, parent: DataFrame, child: DataFrame) -> KeyedTables:
     """The city and hot tables, where their readings came from, and how many lines were taken; committed together."""
     return KeyedTables(spark, root, {"parent": parent, "child": child, "sources": spark.createDataFrame([], SOURCE_SCHEMA),
@@ -66,18 +72,23 @@ def start_text_feed_merge(stream: DataFrame, tables: KeyedTables, checkpoint: st
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark, before = batch.sparkSession, tables.read(before=batch_id)
         taken = before["progress"].agg(F.max("lines")).first()[0] or 0
-        recs = typed_lines(numbered_lines(batch, taken)).persist()
+        # Files are read and lines are typed once; numbers are added from the small table of splits.
+        typed = typed_lines(batch).persist()
+        splits = file_splits(typed).persist()
+        lines = taken + (splits.agg(F.sum("lines")).first()[0] or 0)
+        recs = numbered_lines(typed, splits, taken)
         write_batch(recs.where("reason is not null").select("file_name", "line_no", "record", "reason"), quarantine_dir, batch_id)
-        valid = recs.where("reason is null")
-        parent, child = merges.cascade(before["parent"], before["child"], valid)
+        accepted = merges.accepted_against(before["parent"], recs.where("reason is null"), ids=recs.select("line_id"),
+                                           payload=("source", "line_no")).persist()
+        parent, child = (table.persist() for table in merges.cascade(before["parent"], before["child"], accepted, accepted=accepted))
         # A city's accepted readings differ in time, so city and time say which line a stored row came from.
-        accepted = merges.accepted_against(before["parent"], valid, payload=("file_name", "line_no"))
-        sources = before["sources"].unionByName(accepted.select("city", F.col("ts").alias("date"), "file_name", "line_no"))
+        found = accepted.join(F.broadcast(splits.select("source", "file_name")), "source")
+        sources = before["sources"].unionByName(found.select("city", F.col("ts").alias("date"), "file_name", "line_no"))
         stored = parent.select("city", "date").unionByName(child.select("city", "date")).distinct()
-        lines = recs.agg(F.max("line_id")).first()[0] or taken
         tables.write(batch_id, {"parent": parent, "child": child, "sources": sources.join(stored, ["city", "date"], "left_semi"),
                                 "progress": spark.createDataFrame([(lines,)], "lines BIGINT")})
-        recs.unpersist()
+        for frame in (child, parent, accepted, splits, typed):
+            frame.unpersist()
 
     return stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 

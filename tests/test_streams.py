@@ -462,6 +462,19 @@ def test_text_feed_equals_numbered_feed(spark, work_dir):
     assert read_batches(spark, f"{work_dir}/bad").count() == len(lines) - valid.count()
 
 
+def test_text_feed_reads_each_line_once(spark, work_dir, monkeypatch):
+    searches, search = [], merges.accepted_against
+    monkeypatch.setattr(merges, "accepted_against", lambda *args, **options: searches.append(1) or search(*args, **options))
+    for k in range(2):  # made-up readings, each newer than the one before
+        write_drop(f"{work_dir}/feed", f"{k}.txt", [f"{BASE + dt.timedelta(minutes=k, seconds=i):%Y-%m-%d %H:%M:%S},Oslo,{30 + i}" for i in range(20)], k)
+    tables = text_feed.text_feed_tables(spark, f"{work_dir}/tables", spark.createDataFrame([], KEYED), spark.createDataFrame([], KEYED))
+    query = run(text_feed.start_text_feed_merge(text_feed.stream_text_feed(spark, f"{work_dir}/feed"), tables, f"{work_dir}/ckpt", DRAIN, f"{work_dir}/bad"))
+    assert sum(progress["numInputRows"] for progress in query.recentProgress) == 40
+    assert len(searches) == 1
+    assert sorted((r.target, r.temperature, r.file_name, r.line_no) for r in text_feed.stored_readings(tables).collect()) == [
+        ("child", 49, "1.txt", 20), ("parent", 49, "1.txt", 20)]
+
+
 def test_hourly_reports_are_published_once_and_corrected(spark, work_dir):
     def line(i, received, ts, temperature):
         at = BASE + dt.timedelta(minutes=ts)
