@@ -462,6 +462,24 @@ def test_text_feed_equals_numbered_feed(spark, work_dir):
     assert read_batches(spark, f"{work_dir}/bad").count() == len(lines) - valid.count()
 
 
+def test_upsert_alone_keeps_no_copy_of_its_records(spark, work_dir, monkeypatch):
+    kept, upsert = [], merges.upsert
+
+    def watched(stored, valid):
+        kept.append("InMemoryRelation" in valid._jdf.queryExecution().withCachedData().toString())
+        return upsert(stored, valid)
+
+    monkeypatch.setattr(merges, "upsert", watched)
+    write_feed_files(spark, f"{work_dir}/feed", made_up_feed(), 1)
+    stored = []
+    for quarantine in (None, f"{work_dir}/bad"):
+        tables = KeyedTables(spark, f"{work_dir}/tables-{len(stored)}", {"parent": spark.createDataFrame([("Lima", None, 1)], KEYED)})
+        run(jobs.start_keyed_merge(jobs.feed_stream(spark, f"{work_dir}/feed"), tables, jobs.UPSERT, f"{work_dir}/ckpt-{len(stored)}", DRAIN, quarantine))
+        stored.append(sorted(map(str, tables.read()["parent"].collect())))
+    assert kept == [False, True]
+    assert stored[0] == stored[1] and len(stored[0]) == 5
+
+
 def test_text_feed_reads_each_line_once(spark, work_dir, monkeypatch):
     searches, search = [], merges.accepted_against
     monkeypatch.setattr(merges, "accepted_against", lambda *args, **options: searches.append(1) or search(*args, **options))
